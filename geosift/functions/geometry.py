@@ -60,70 +60,79 @@ _DEPTH_SCHEMA = {
 
 
 def _pos_ok(v: Column) -> Column:
-    """A position: at least two numbers, the first two finite."""
-    return (F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull() & \
-        ~F.isnan(v[0]) & ~F.isnan(v[1]) & \
-        (F.abs(v[0]) < float("inf")) & (F.abs(v[1]) < float("inf"))
-
-
-def _path_ok(path: Column, min_len: int) -> Column:
-    return path.isNotNull() & (F.size(path) >= min_len) & F.forall(path, _pos_ok)
-
-
-def _ring_ok(ring: Column) -> Column:
-    last = F.element_at(ring, -1)
-    return _path_ok(ring, 4) & (ring[0][0] == last[0]) & (ring[0][1] == last[1])
+    """A position: at least two numbers, the first two finite (NaN compares above infinity)."""
+    return (F.size(v) >= 2) & (F.abs(F.get(v, 0)) < float("inf")) & (F.abs(F.get(v, 1)) < float("inf"))
 
 
 def _positions(path: Column) -> Column:
     return F.transform(path, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))
 
 
+def _checked_positions(path: Column) -> Column:
+    """array<struct<x, y>> of a path, or null when any position is malformed."""
+    return F.when(F.forall(path, _pos_ok), _positions(path))
+
+
 def _part(dim: int, rings: Column) -> Column:
     return F.struct(F.lit(dim).alias("dim"), rings.alias("rings"))
 
 
-def _polygon_rings_ok(rings: Column) -> Column:
-    return rings.isNotNull() & F.forall(rings, _ring_ok)
+def _closed(ring: Column) -> Column:
+    return (F.size(ring) >= 4) & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1))
 
 
-def _parts_from_coordinates(kind: Column, coords: Column, point_depth_one: bool) -> Column:
-    """Parts for a typed coordinate text (JSON nesting), null when malformed.
+def _all(arr: Column, pred) -> Column:
+    return arr.isNotNull() & F.coalesce(F.forall(arr, pred), F.lit(False))
+
+
+def _parts_from_depths(kind: Column, d1: Column, d2: Column, d3: Column, d4: Column,
+                       point_depth_one: bool) -> Column:
+    """Parts from coordinate arrays parsed at each nesting depth; null when malformed.
 
     ``point_depth_one`` is true for GeoJSON, whose Point holds one position;
     WKT text converted to JSON wraps a point's position in one more array.
+    Positions are checked once per depth, then each type picks its shape.
     """
-    d1 = F.from_json(coords, _DEPTH_SCHEMA[1])
-    d2 = F.from_json(coords, _DEPTH_SCHEMA[2])
-    d3 = F.from_json(coords, _DEPTH_SCHEMA[3])
-    d4 = F.from_json(coords, _DEPTH_SCHEMA[4])
-    empty_parts = F.array().cast(T.ArrayType(PART))
-
-    if point_depth_one:
-        point = F.when(_path_ok(F.array(d1), 1) & d1.isNotNull(),
-                       F.array(_part(0, F.array(_positions(F.array(d1))))))
-    else:
-        point = F.when(_path_ok(d2, 1) & (F.size(d2) == 1),
-                       F.array(_part(0, F.array(_positions(d2)))))
-    line = F.when(_path_ok(d2, 2), F.array(_part(1, F.array(_positions(d2)))))
-    polygon = F.when(_polygon_rings_ok(d3) & (F.size(d3) >= 1),
-                     F.array(_part(2, F.transform(d3, _positions))))
-    # MultiPoint comes as a list of positions, or (WKT) a list of one-position lists.
-    mpoint_flat = F.when(_path_ok(d2, 0), F.transform(d2, lambda v: _part(0, F.array(_positions(F.array(v))))))
-    mpoint_nested = F.when(
-        d3.isNotNull() & F.forall(d3, lambda p: _path_ok(p, 1) & (F.size(p) == 1)),
-        F.transform(d3, lambda p: _part(0, F.array(_positions(p)))))
-    mline = F.when(d3.isNotNull() & F.forall(d3, lambda l: _path_ok(l, 2)),
-                   F.transform(d3, lambda l: _part(1, F.array(_positions(l)))))
-    mpoly = F.when(d4.isNotNull() & F.forall(d4, lambda r: _polygon_rings_ok(r) & (F.size(r) >= 1)),
-                   F.transform(d4, lambda r: _part(2, F.transform(r, _positions))))
-    return (F.when(kind == "Point", point)
-             .when(kind == "LineString", line)
-             .when(kind == "Polygon", polygon)
-             .when(kind == "MultiPoint", F.coalesce(mpoint_flat, mpoint_nested))
-             .when(kind == "MultiLineString", mline)
-             .when(kind == "MultiPolygon", mpoly)
-             .otherwise(F.lit(None).cast(T.ArrayType(PART)))), empty_parts
+    checked = F.struct(
+        F.when(_pos_ok(d1), F.array(F.struct(F.get(d1, 0).alias("x"), F.get(d1, 1).alias("y")))).alias("p1"),
+        _checked_positions(d2).alias("p2"),
+        F.when(_all(d3, lambda r: r.isNotNull() & F.forall(r, _pos_ok)), F.transform(d3, _positions)).alias("p3"),
+        F.when(_all(d4, lambda q: q.isNotNull() & F.forall(q, lambda r: r.isNotNull() & F.forall(r, _pos_ok))),
+               F.transform(d4, lambda q: F.transform(q, _positions))).alias("p4"))
+
+    def pick(c):
+        p1, p2, p3, p4 = c["p1"], c["p2"], c["p3"], c["p4"]
+        point = (F.when(p1.isNotNull(), F.array(_part(0, F.array(p1)))) if point_depth_one
+                 else F.when(F.size(p2) == 1, F.array(_part(0, F.array(p2)))))
+        polys_ok = _all(p4, lambda q: (F.size(q) >= 1) & F.forall(q, _closed))
+        return (F.when(kind == "Point", point)
+                 .when(kind == "LineString", F.when(F.size(p2) >= 2, F.array(_part(1, F.array(p2)))))
+                 .when(kind == "Polygon", F.when(_all(p3, _closed) & (F.size(p3) >= 1), F.array(_part(2, p3))))
+                 .when(kind == "MultiPoint", F.coalesce(
+                     F.transform(p2, lambda v: _part(0, F.array(F.array(v)))),
+                     F.when(_all(p3, lambda r: F.size(r) == 1), F.transform(p3, lambda r: _part(0, F.array(r))))))
+                 .when(kind == "MultiLineString", F.when(_all(p3, lambda r: F.size(r) >= 2),
+                                                         F.transform(p3, lambda r: _part(1, F.array(r)))))
+                 .when(kind == "MultiPolygon", F.when(polys_ok, F.transform(p4, lambda q: _part(2, q))))
+                 .otherwise(F.lit(None).cast(T.ArrayType(PART))))
+
+    return _let(checked, pick)
+
+
+def _depth_parses(kind: Column, coords: Column, point_depth_one: bool) -> tuple:
+    """from_json of the coordinate text at the depths the type can have (null otherwise)."""
+    def at(depth, kinds):
+        return F.when(kind.isin(*kinds), F.from_json(coords, _DEPTH_SCHEMA[depth]))
+    d1 = at(1, ["Point"] if point_depth_one else [])
+    d2 = at(2, (["LineString", "MultiPoint"] if point_depth_one else ["Point", "LineString", "MultiPoint"]))
+    d3 = at(3, ["Polygon", "MultiLineString", "MultiPoint"])
+    d4 = at(4, ["MultiPolygon"])
+    return d1, d2, d3, d4
+
+
+def _parts_from_coordinates(kind: Column, coords: Column, point_depth_one: bool) -> Column:
+    d1, d2, d3, d4 = _depth_parses(kind, coords, point_depth_one)
+    return _parts_from_depths(kind, d1, d2, d3, d4, point_depth_one)
 
 
 def _bbox(parts: Column) -> Column:
@@ -140,6 +149,29 @@ def _geometry(kind: Column, parts: Column) -> Column:
         kind.alias("type"), parts.alias("parts"), _bbox(parts).cast(BBOX).alias("bbox")))
 
 
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` to a lambda variable so ``body`` can use it several times without
+    repeating its expression in the plan (a one-element ``transform``)."""
+    return F.transform(F.array(value), body)[0]
+
+
+
+def _member_parts(members: Column, point_depth_one: bool) -> Column:
+    """Parts of each member struct<kind, coords, empty>; null entries for unreadable members."""
+    depths = F.transform(members, lambda m: F.struct(
+        m["kind"].alias("kind"), m["empty"].alias("empty"),
+        *[d.alias(f"d{i + 1}") for i, d in enumerate(_depth_parses(m["kind"], m["coords"], point_depth_one))]))
+    return F.transform(depths, lambda d: F.when(d["empty"] & d["kind"].isNotNull(),
+                                                  F.array().cast(T.ArrayType(PART)))
+                       .otherwise(_parts_from_depths(d["kind"], d["d1"], d["d2"], d["d3"], d["d4"],
+                                                     point_depth_one)))
+
+
+def _assemble(kind: Column, member_parts: Column, ok: Column) -> Column:
+    parts = F.when(ok & F.forall(member_parts, lambda p: p.isNotNull()), F.flatten(member_parts))
+    return _let(parts, lambda p: _geometry(kind, p))
+
+
 # ----------------------------------------------------------------------------
 # WKT
 
@@ -149,10 +181,8 @@ def _wkt_keyword(text: Column) -> Column:
 
 
 def _type_name(keyword: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for wkt, name in reversed(list(TYPE_NAMES.items())):
-        out = F.when(keyword == wkt, F.lit(name)).otherwise(out)
-    return out
+    names = F.create_map(*[F.lit(v) for kv in TYPE_NAMES.items() for v in kv])
+    return F.try_element_at(names, keyword)
 
 
 def _wkt_body_to_json(body: Column) -> Column:
@@ -160,16 +190,13 @@ def _wkt_body_to_json(body: Column) -> Column:
     return F.translate(pairs, "()", "[]")
 
 
-def _wkt_simple_parts(text: Column) -> Column:
-    """Parts of upper-cased, trimmed WKT that is not a collection; null if unreadable."""
-    keyword = _wkt_keyword(text)
-    body = F.regexp_extract(text, r"^[A-Z]+\s*(\(.*\))$", 1)
-    well_formed = body.rlike(r"^[()0-9.,eE+\-\s]+$")
-    coords = F.when(well_formed, _wkt_body_to_json(body))
-    parts, empty_parts = _parts_from_coordinates(_type_name(keyword), coords, point_depth_one=False)
-    is_empty = text.rlike(r"^[A-Z]+\s+EMPTY$") & _type_name(keyword).isNotNull() & \
-        (keyword != "GEOMETRYCOLLECTION")
-    return F.when(is_empty, empty_parts).otherwise(parts)
+def _wkt_member(m: Column) -> Column:
+    """struct<kind, coords, empty> of one WKT geometry (upper-case, trimmed, not a collection)."""
+    kind = _type_name(_wkt_keyword(m))
+    body = F.regexp_extract(m, r"^[A-Z]+\s*(\(.*\))$", 1)
+    coords = F.when(body.rlike(r"^[()0-9.,eE+\-\s]+$"), _wkt_body_to_json(body))
+    return F.struct(F.when(kind != "GeometryCollection", kind).alias("kind"), coords.alias("coords"),
+                    m.rlike(r"^[A-Z]+\s+EMPTY$").alias("empty"))
 
 
 def parse_wkt(wkt: Column | str) -> Column:
@@ -180,20 +207,20 @@ def parse_wkt(wkt: Column | str) -> Column:
     parts; collections nested inside collections are not read.
     """
     wkt = F.col(wkt) if isinstance(wkt, str) else wkt
-    text = F.upper(F.trim(wkt))
-    keyword = _wkt_keyword(text)
-    simple = _wkt_simple_parts(text)
-
-    gc_body = F.regexp_extract(text, r"^GEOMETRYCOLLECTION\s*\((.*)\)$", 1)
-    members = F.split(gc_body, r",\s*(?=[A-Z])")
-    member_parts = F.transform(members, lambda m: _wkt_simple_parts(F.trim(m)))
-    gc_ok = (F.length(gc_body) > 0) & F.forall(members, lambda m: ~F.trim(m).startswith("GEOMETRYCOLLECTION")) \
-        & F.forall(member_parts, lambda p: p.isNotNull())
-    gc_empty = text.rlike(r"^GEOMETRYCOLLECTION\s+EMPTY$")
-    gc_parts = (F.when(gc_empty, F.array().cast(T.ArrayType(PART)))
-                 .when(gc_ok, F.flatten(member_parts)))
-    parts = F.when(keyword == "GEOMETRYCOLLECTION", gc_parts).otherwise(simple)
-    return _geometry(_type_name(keyword), parts)
+
+    def body(t):
+        kw = _wkt_keyword(t)
+        is_gc = kw == "GEOMETRYCOLLECTION"
+        gc_body = F.regexp_extract(t, r"^GEOMETRYCOLLECTION\s*\((.*)\)$", 1)
+        gc_empty = t.rlike(r"^GEOMETRYCOLLECTION\s+EMPTY$")
+        texts = (F.when(is_gc & gc_empty, F.array().cast("array<string>"))
+                  .when(is_gc, F.split(gc_body, r",\s*(?=[A-Z])"))
+                  .otherwise(F.array(t)))
+        members = F.transform(texts, lambda m: _wkt_member(F.trim(m)))
+        ok = ~is_gc | gc_empty | (F.length(gc_body) > 0)
+        return _assemble(_type_name(kw), _member_parts(members, point_depth_one=False), ok)
+
+    return _let(F.upper(F.trim(wkt)), body)
 
 
 # ----------------------------------------------------------------------------
@@ -202,13 +229,15 @@ def parse_wkt(wkt: Column | str) -> Column:
 _GEOJSON_SCHEMA = "struct<type:string,coordinates:string,geometries:array<string>>"
 
 
-def _geojson_simple_parts(obj: Column) -> Column:
-    kind = obj["type"]
-    parts, _ = _parts_from_coordinates(kind, obj["coordinates"], point_depth_one=True)
-    # An empty coordinates array reads as EMPTY for every type but Point.
-    empty = (kind != "Point") & (F.regexp_replace(obj["coordinates"], r"\s", "") == "[]")
-    return F.when(empty & _type_name(F.upper(kind)).isNotNull(),
-                  F.array().cast(T.ArrayType(PART))).otherwise(parts)
+def _geojson_kind(kind: Column) -> Column:
+    return F.when(_type_name(F.upper(kind)) == kind, kind)
+
+
+def _geojson_member(o: Column) -> Column:
+    kind = _geojson_kind(o["type"])
+    empty = (kind != "Point") & (F.regexp_replace(o["coordinates"], r"\s", "") == "[]")
+    return F.struct(F.when(kind != "GeometryCollection", kind).alias("kind"),
+                    o["coordinates"].alias("coords"), empty.alias("empty"))
 
 
 def parse_geojson(text: Column | str) -> Column:
@@ -219,16 +248,29 @@ def parse_geojson(text: Column | str) -> Column:
     Collection members are flattened, one level deep.
     """
     text = F.col(text) if isinstance(text, str) else text
-    obj = F.from_json(text, _GEOJSON_SCHEMA)
-    kind = obj["type"]
-    members = F.transform(obj["geometries"], lambda m: F.from_json(m, _GEOJSON_SCHEMA))
-    member_parts = F.transform(members, lambda m: F.when(m["type"] != "GeometryCollection",
-                                                          _geojson_simple_parts(m)))
-    gc_parts = F.when(obj["geometries"].isNotNull() & F.forall(member_parts, lambda p: p.isNotNull()),
-                      F.flatten(member_parts))
-    parts = F.when(kind == "GeometryCollection", gc_parts).otherwise(_geojson_simple_parts(obj))
-    valid_kind = F.upper(kind).isin(*TYPE_NAMES.keys()) & (_type_name(F.upper(kind)) == kind)
-    return F.when(valid_kind, _geometry(kind, parts))
+
+    def body(o):
+        kind = _geojson_kind(o["type"])
+        is_gc = kind == "GeometryCollection"
+        objs = F.when(is_gc, F.transform(o["geometries"], lambda g: F.from_json(g, _GEOJSON_SCHEMA))) \
+            .otherwise(F.array(o))
+        members = F.transform(objs, _geojson_member)
+        ok = kind.isNotNull() & (~is_gc | o["geometries"].isNotNull())
+        return _assemble(kind, _member_parts(members, point_depth_one=True), ok)
+
+    general = _let(F.from_json(text, _GEOJSON_SCHEMA), body)
+    # Fast path without lambdas for the common case, a plain Point.
+    pt = F.from_json(text, "struct<type:string,coordinates:array<double>>")
+    coords = pt["coordinates"]
+    c = [F.get(coords, 0), F.get(coords, 1)]
+    fast_ok = (pt["type"] == "Point") & coords.isNotNull() & (F.size(coords) >= 2) & c[0].isNotNull() & c[1].isNotNull() & \
+        ~F.isnan(c[0]) & ~F.isnan(c[1]) & (F.abs(c[0]) < float("inf")) & (F.abs(c[1]) < float("inf"))
+    pos = F.struct(c[0].alias("x"), c[1].alias("y"))
+    fast = F.struct(F.lit("Point").alias("type"),
+                    F.array(F.struct(F.lit(0).alias("dim"), F.array(F.array(pos)).alias("rings"))).alias("parts"),
+                    F.struct(c[0].alias("xmin"), c[1].alias("ymin"), c[0].alias("xmax"), c[1].alias("ymax"))
+                    .alias("bbox"))
+    return F.when(F.coalesce(fast_ok, F.lit(False)), fast).otherwise(general)
 
 
 # ----------------------------------------------------------------------------
@@ -433,3 +475,13 @@ def counts(geom: Column | str) -> Column:
 def bbox_overlaps(bbox: Column, xmin: float, ymin: float, xmax: float, ymax: float) -> Column:
     """Closed boxes share a point: a cheap, exact prefilter for every predicate but disjoint."""
     return (bbox["xmin"] <= xmax) & (bbox["xmax"] >= xmin) & (bbox["ymin"] <= ymax) & (bbox["ymax"] >= ymin)
+
+
+# ----------------------------------------------------------------------------
+# DataFrames
+
+
+def with_parsed_geometry(df, text_col: str, fmt: str = "wkt", name: str = "geometry"):
+    """Add a geometry column parsed from WKT (``fmt="wkt"``) or GeoJSON text."""
+    parse = parse_wkt if fmt == "wkt" else parse_geojson
+    return df.withColumn(name, parse(text_col))
