@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geosift import session as S
 from geosift.functions import geometry as G
 from geosift.operators.history import latest_areas_of, latest_places_of
 
@@ -74,4 +75,4 @@ def materialize(df: DataFrame) -> DataFrame:
     once, later plans stay small, and a lost executor recomputes nothing
     upstream of the checkpoint.
     """
-    return df.checkpoint(eager=True)
+    return S.checkpoint(df)

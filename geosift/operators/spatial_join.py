@@ -26,6 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geosift import session as S
 from geosift.functions import pip
 
 DEFAULT_SALT = 8
@@ -83,7 +84,7 @@ def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_
     interior points (contains).  Rows repeat when several positions of one
     point id match; callers deduplicate when ids can have several positions.
     """
-    cells = polygon_cells(polys, poly_ids, cell).checkpoint(eager=True)
+    cells = S.checkpoint(polygon_cells(polys, poly_ids, cell))
     pts = points.select(point_id, "x", "y", cell_of(F.col("x"), cell).alias("cx"),
                         cell_of(F.col("y"), cell).alias("cy"))
     if _size_bytes(cells) <= broadcast_bytes:

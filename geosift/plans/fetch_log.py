@@ -42,6 +42,19 @@ def dataset_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metadata.dataset_schema(_docs(spark, tables_dir))
 
 
+PAGE_SIZE_CAPS_SQL = """
+WITH caps AS (
+  SELECT dataset_id,
+         CASE WHEN json_type(doc, '$.config') IS NULL OR json_type(doc, '$.config') = 'NULL' THEN 2000
+              ELSE CAST(json_extract(doc, '$.config.max_page_size') AS INTEGER) END AS cap
+  FROM dataset_docs),
+req AS (SELECT * FROM (VALUES (100), (3000), (NULL)) v(requested))
+SELECT dataset_id, CAST(requested AS INTEGER) AS requested, cap,
+       CASE WHEN requested IS NULL THEN cap ELSE least(requested, cap) END AS effective
+FROM caps, req
+"""
+
+
 def page_size_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest page size per dataset and the effective size for 100, 3000 and no request."""
     return metadata.page_size_caps(_docs(spark, tables_dir), REQUESTED_PAGE_SIZES)
@@ -57,7 +70,7 @@ def follow_page_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scan's pages in cursor order, with the reason the walk stopped on the last one."""
     log = _log(spark, tables_dir)
     info = pages.page_info(pages.distinct_fetches(log.drop("request_body")))
-    walk = pages.follow_cursors(info.checkpoint(eager=True))
+    walk = pages.follow_cursors(S.checkpoint(info))
     return walk.select("scan_id", "page_seq", "fetch_id", "request_href", "n_features", "stop")
 
 

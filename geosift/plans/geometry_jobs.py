@@ -25,6 +25,47 @@ def _places(spark, tables_dir):
     return tables.places(spark, tables_dir)
 
 
+# Reference SQL (DuckDB or Spark) over views named after the tables.
+LATEST_AREAS_SQL = """
+SELECT area_id, name, admin_level, parent_id, region_code, population, score, active, updated_at, geom_wkt,
+       bbox_xmin, bbox_ymin, bbox_xmax, bbox_ymax
+FROM (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY updated_at DESC) AS rn FROM admin_areas) t
+WHERE rn = 1
+"""
+
+LATEST_PLACES_SQL = """
+SELECT place_id, area_id, category, name, geom_json, observed_at, ingested_at, rating, visits, tags
+FROM (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY observed_at DESC, ingested_at DESC) AS rn
+      FROM places) t
+WHERE rn = 1
+"""
+
+FEATURE_LIMIT_SQL = f"""
+SELECT area_id, name FROM ({LATEST_AREAS_SQL}) c ORDER BY area_id LIMIT 10
+"""
+
+BBOX_FILTER_SQL = f"""
+SELECT area_id, bbox_xmax, bbox_ymin FROM ({LATEST_AREAS_SQL}) c
+WHERE bbox_xmax > 10.0625 AND bbox_ymin < 30.0625
+"""
+
+GRID_DENSITY_SQL = f"""
+WITH cur AS ({LATEST_PLACES_SQL}),
+pts AS (
+  SELECT CAST(json_extract(geom_json, '$.coordinates[0]') AS DOUBLE) AS x,
+         CAST(json_extract(geom_json, '$.coordinates[1]') AS DOUBLE) AS y
+  FROM cur
+  WHERE json_valid(geom_json)
+    AND json_extract_string(geom_json, '$.type') = 'Point'
+    AND json_type(geom_json, '$.coordinates') = 'ARRAY'
+    AND json_array_length(geom_json, '$.coordinates') >= 2
+    AND json_type(geom_json, '$.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(geom_json, '$.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
+SELECT CAST(floor(x * 64) AS INTEGER) AS cell_x, CAST(floor(y * 64) AS INTEGER) AS cell_y, count(*) AS n
+FROM pts GROUP BY 1, 2
+"""
+
+
 def latest_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current areas table: the latest version of every area, upserted into a written table."""
     cur = history.upsert_latest(None, _areas(spark, tables_dir), "area_id", ["updated_at"])
@@ -135,14 +176,17 @@ def bbox_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                       b["xmax"].alias("xmax"), b["ymax"].alias("ymax"))
 
 
+AREA_PROJECTION_SQL = ("SELECT area_id, name, admin_level, ST_Area(geometry) AS area "
+                       "FROM current_areas WHERE admin_level = 3")
+
+
 def sql_area_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current areas registered as a view; level-3 rows and their planar area selected in SQL."""
     from geosift.functions import sql as SQL
     SQL.register(spark)
-    cur = history.latest_areas_of(_areas(spark, tables_dir))
-    cur.createOrReplaceTempView("current_areas")
-    return spark.sql("SELECT area_id, name, admin_level, ST_Area(ST_GeomFromWKT(geom_wkt)) AS area "
-                     "FROM current_areas WHERE admin_level = 3")
+    cur = layers.current_areas(_areas(spark, tables_dir), ["name", "admin_level"])
+    cur.select("area_id", "name", "admin_level", "geometry").createOrReplaceTempView("current_areas")
+    return spark.sql(AREA_PROJECTION_SQL)
 
 
 def single_points(places: DataFrame) -> DataFrame:
@@ -206,3 +250,75 @@ def approx_distinct_places_per_area(spark: SparkSession, tables_dir: str, exact_
               .groupBy("area_id").agg(F.count("*").alias("exact")))
     return (est.join(exact, "area_id", "left")
                .select("area_id", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_places")))
+
+
+BUFFER_DISTANCE = 0.0009765625
+
+
+def geometry_buffer(spark: SparkSession, tables_dir: str, distance: float = BUFFER_DISTANCE) -> DataFrame:
+    """Area of the region within ``distance`` of every current level-3 area with usable geometry."""
+    from geosift.functions import spatial_udf as SU
+    cur = layers.current_areas(_areas(spark, tables_dir), ["admin_level"])
+    usable = layers.usable(layers.materialize(cur.where(F.col("admin_level") == 3).select("area_id", "geometry")))
+    return usable.select("area_id", SU.buffer_area(F.col("geometry"), distance).alias("buffer_area"))
+
+
+PAGE_SIZE = 500
+
+
+def ranked(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
+    """Add a 1-based global rank by ``order_col`` without moving all rows into one task.
+
+    Rows are range-partitioned and sorted, materialized (so the partitioning
+    is fixed), each partition's row count is read (one small row per
+    partition), and the rank is the partition's offset plus the row's
+    position in its partition.
+    """
+    spark = df.sparkSession
+    n = max(1, spark.sparkContext.defaultParallelism)
+    sorted_df = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_local", F.monotonically_increasing_id()))
+    sorted_df = S.checkpoint(sorted_df)
+    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_local").alias("_first")).collect()
+    offsets, total = [], 0
+    for r in sorted(counts, key=lambda r: r["_pid"]):
+        offsets.append((r["_pid"], total, r["_first"]))
+        total += r["_n"]
+    off = spark.createDataFrame(offsets, "_pid int, _offset long, _first long")
+    return (sorted_df.join(F.broadcast(off), "_pid")
+                     .withColumn(rank_col, F.col("_offset") + (F.col("_local") - F.col("_first")) + 1)
+                     .drop("_pid", "_local", "_offset", "_first"))
+
+
+def geojson_feature_export(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Current areas written as GeoJSON FeatureCollection pages of ``page_size`` linked by next links.
+
+    One file per page (a ``page_no=N`` folder each); returns one row per page
+    read back from the written files: page_no, n_features, first and last
+    area_id, has_next.
+    """
+    cur = layers.current_areas(_areas(spark, tables_dir), ["name", "admin_level"])
+    feats = ranked(cur.select("area_id", "name", "admin_level", G.to_geojson("geometry").alias("gj")), "area_id")
+    feature = F.concat(F.lit('{"type":"Feature","id":'), F.col("area_id").cast("string"),
+                       F.lit(',"geometry":'), F.coalesce(F.col("gj"), F.lit("null")),
+                       F.lit(',"properties":'), F.to_json(F.struct("name", "admin_level")), F.lit("}"))
+    page_no = ((F.col("rank") - 1) / page_size).cast("long") + 1
+    total = feats.count()
+    n_pages = (total + page_size - 1) // page_size
+    pages = (feats.select(page_no.alias("page_no"), F.struct("rank", feature.alias("f")).alias("x"))
+                  .groupBy("page_no").agg(F.array_sort(F.collect_list("x")).alias("xs")))
+    link = F.when(F.col("page_no") < n_pages, F.concat(
+        F.lit(',"links":[{"rel":"next","href":"page_no='), (F.col("page_no") + 1).cast("string"),
+        F.lit('","title":"Next page"}]'))).otherwise(F.lit(""))
+    body = F.concat(F.lit('{"type":"FeatureCollection","features":['),
+                    F.array_join(F.transform("xs", lambda x: x["f"]), ","), F.lit("]"), link, F.lit("}"))
+    out = f"{S.job_dir(spark, 'geojson_feature_export')}/pages"
+    pages.select("page_no", body.alias("value")).write.mode("overwrite").partitionBy("page_no").text(out)
+    back = spark.read.text(out)
+    page = F.from_json("value", "struct<features:array<struct<id:long>>,links:array<struct<rel:string,href:string>>>")
+    return back.select(F.col("page_no").cast("int").alias("page_no"), page.alias("p")).select(
+        "page_no", F.size("p.features").cast("int").alias("n_features"),
+        F.array_min(F.transform("p.features", lambda f: f["id"])).alias("first_area_id"),
+        F.array_max(F.transform("p.features", lambda f: f["id"])).alias("last_area_id"),
+        F.exists(F.coalesce("p.links", F.array()), lambda l: l["rel"] == "next").alias("has_next"))

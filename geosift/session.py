@@ -43,20 +43,32 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local temporary folder is
-    not safe on a cluster, so the caller has to choose one.
+    On a cluster the setting must name a folder every executor can reach;
+    when it is unset there this raises instead of guessing.  In local mode
+    (tests, a laptop) an unset setting is replaced by a fresh temporary
+    folder, since driver and executors share the machine.
     """
+    import tempfile
+
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output "
-            "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for job output "
+                "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)")
+        root = tempfile.mkdtemp(prefix="geosift-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpoint(df):
+    """Reliable checkpoint of ``df`` in the shared folder: cuts lineage, survives executor loss."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """A folder for one job's tables under the shared checkpoint folder.
 

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geosift import session as S
+
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 
 _PAGE_SCHEMA = ("struct<type:string,features:array<struct<type:string>>,"
@@ -52,7 +54,7 @@ def page_info(log: DataFrame) -> DataFrame:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage in the shared checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+    return S.checkpoint(df)
 
 
 def follow_cursors(info: DataFrame) -> DataFrame:
