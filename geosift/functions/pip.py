@@ -92,3 +92,58 @@ def within_distance(e: Column, x: Column, y: Column, d: float) -> Column:
     return (F.when(t <= 0, d_start <= d2)
              .when(t >= len2, d_end <= d2)
              .otherwise(cross * cross <= d2 * len2))
+
+
+def segments_meet(e: Column, w: Column) -> Column:
+    """Two closed segments share a point (exact for binary-fraction coordinates)."""
+    o1 = orient(e, w["x1"], w["y1"])
+    o2 = orient(e, w["x2"], w["y2"])
+    o3 = orient(w, e["x1"], e["y1"])
+    o4 = orient(w, e["x2"], e["y2"])
+    proper = (F.signum(o1) * F.signum(o2) < 0) & (F.signum(o3) * F.signum(o4) < 0)
+    return (proper | on_edge(e, w["x1"], w["y1"]) | on_edge(e, w["x2"], w["y2"]) |
+            on_edge(w, e["x1"], e["y1"]) | on_edge(w, e["x2"], e["y2"]))
+
+
+def part_anchors(geom: Column) -> Column:
+    """One position per part (its first vertex): array<struct<x, y>>."""
+    return F.transform(geom["parts"], lambda p: p["rings"][0][0])
+
+
+def all_edges(geom: Column) -> Column:
+    """Edges of polygon rings and line parts together."""
+    return F.concat(polygon_edges(geom), line_edges(geom))
+
+
+def intersects_constant(geom: Column, shape_edges: list, shape_poly_edges: list, shape_anchors: list,
+                        shape_points: list) -> Column:
+    """``geom`` intersects a constant shape, closed sets, as built-in expressions.
+
+    Two geometries meet when a segment of one meets a segment of the other,
+    or when one part lies wholly inside the other, which one vertex per part
+    decides once no boundaries meet; isolated points are tested directly.
+    The shape comes as Python lists of (x1, y1, x2, y2) edges and (x, y)
+    points, turned into literals.
+    """
+    def edges_lit(edges):
+        return F.array(*[F.struct(F.lit(float(a)).alias("x1"), F.lit(float(b)).alias("y1"),
+                                  F.lit(float(c)).alias("x2"), F.lit(float(d)).alias("y2"))
+                         for a, b, c, d in edges]) if edges else F.array().cast(T.ArrayType(EDGE))
+    w_all, w_poly = edges_lit(shape_edges), edges_lit(shape_poly_edges)
+    g_edges = all_edges(geom)
+    g_poly = polygon_edges(geom)
+    g_points = F.transform(F.filter(geom["parts"], lambda p: p["dim"] == 0), lambda p: p["rings"][0][0])
+    cross = F.exists(g_edges, lambda e: F.exists(w_all, lambda w: segments_meet(e, w)))
+    g_in_shape = F.exists(part_anchors(geom), lambda v: location(w_poly, v["x"], v["y"]) != "exterior") \
+        if shape_poly_edges else F.lit(False)
+    shape_in_g = F.lit(False)
+    for x, y in list(shape_anchors) + list(shape_points):
+        shape_in_g = shape_in_g | (location(g_poly, F.lit(float(x)), F.lit(float(y))) != "exterior")
+    g_points_on_shape = F.exists(g_points, lambda v: F.exists(w_all, lambda w: on_edge(w, v["x"], v["y"]))) \
+        if shape_edges else F.lit(False)
+    shape_points_on_g = F.lit(False)
+    for x, y in shape_points:
+        shape_points_on_g = shape_points_on_g | F.exists(g_edges, lambda e: on_edge(e, F.lit(float(x)), F.lit(float(y))))
+        shape_points_on_g = shape_points_on_g | F.exists(g_points, lambda v: (v["x"] == float(x)) & (v["y"] == float(y)))
+    return F.when(geom.isNotNull(), F.coalesce(cross | g_in_shape | shape_in_g | g_points_on_shape | shape_points_on_g,
+                                               F.lit(False)))

@@ -48,6 +48,28 @@ class Shape:
                                               F.lit(float(x2)).alias("x2"), F.lit(float(y2)).alias("y2")))
         return F.array(*edges)
 
+    def edge_lists(self):
+        """(all edges, polygon edges, one anchor per part, isolated points) as Python lists."""
+        all_edges, poly_edges, anchors, points = [], [], [], []
+        for dim, rings in self.parts:
+            if dim == 0:
+                points.append((float(rings[0][0][0]), float(rings[0][0][1])))
+                continue
+            anchors.append((float(rings[0][0][0]), float(rings[0][0][1])))
+            for r in rings:
+                for (x1, y1), (x2, y2) in zip(r[:-1], r[1:]):
+                    if x1 != x2 or y1 != y2:
+                        all_edges.append((x1, y1, x2, y2))
+                        if dim == 2:
+                            poly_edges.append((x1, y1, x2, y2))
+        return all_edges, poly_edges, anchors, points
+
+    def intersects(self, geom: Column) -> Column:
+        """Built-in exact test: the geometry column intersects this shape (boundary included)."""
+        from geosift.functions import pip
+
+        return pip.intersects_constant(geom, *self.edge_lists())
+
     def point(self) -> tuple[float, float]:
         (dim, rings), = self.parts
         return float(rings[0][0][0]), float(rings[0][0][1])

@@ -46,7 +46,9 @@ def filter_by_shape(df: DataFrame, shape: shapes.Shape, predicate: str, geom: st
         pre = df.where((b["xmin"] >= xmin) & (b["xmax"] <= xmax) & (b["ymin"] >= ymin) & (b["ymax"] <= ymax))
     else:
         raise ValueError(predicate)
-    if shape.kind == "point" and predicate in ("intersects", "contains"):
+    if predicate == "intersects":
+        return pre.where(shape.intersects(g))
+    if shape.kind == "point" and predicate == "contains":
         x, y = shape.point()
         loc = pip.location(pip.polygon_edges(g), F.lit(x), F.lit(y))
         test = (loc == "interior") if predicate == "contains" else (loc != "exterior")
