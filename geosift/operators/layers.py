@@ -61,11 +61,15 @@ def has_points(df: DataFrame) -> DataFrame:
 
 
 def exploded_points(points: DataFrame, id_col: str = "place_id", keep: list[str] | None = None) -> DataFrame:
-    """One row per position: id, x, y and whether the place has a single position."""
+    """One row per position: id, x, y, its index in the place (pos) and whether the place has one position.
+
+    Places without a readable point set produce no rows (exploding a null or
+    empty array yields nothing), so no filter on the parsed column is needed.
+    """
     keep = keep or []
     return points.select(id_col, *keep, (F.size("points") == 1).alias("single"),
-                         F.explode("points").alias("p")).select(
-        id_col, *keep, "single", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+                         F.posexplode("points").alias("pos", "p")).select(
+        id_col, *keep, "single", "pos", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
 
 
 def materialize(df: DataFrame) -> DataFrame:

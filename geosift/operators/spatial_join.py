@@ -76,7 +76,7 @@ def _size_bytes(cells: DataFrame) -> int:
 
 def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_ids: list[str],
                        cell: float, salt: int = DEFAULT_SALT, boundary: bool = True,
-                       broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+                       broadcast_bytes: int = BROADCAST_BYTES, keep: list[str] | None = None) -> DataFrame:
     """Pairs (point id, polygon ids..., location) where a point lies in a polygon.
 
     ``points`` has columns point_id, x, y (one row per position).  With
@@ -84,8 +84,9 @@ def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_
     interior points (contains).  Rows repeat when several positions of one
     point id match; callers deduplicate when ids can have several positions.
     """
+    keep = keep or []
     cells = S.checkpoint(polygon_cells(polys, poly_ids, cell))
-    pts = points.select(point_id, "x", "y", cell_of(F.col("x"), cell).alias("cx"),
+    pts = points.select(point_id, *keep, "x", "y", cell_of(F.col("x"), cell).alias("cx"),
                         cell_of(F.col("y"), cell).alias("cy"))
     if _size_bytes(cells) <= broadcast_bytes:
         cand = pts.join(F.broadcast(cells), ["cx", "cy"])
@@ -94,8 +95,8 @@ def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_
         salted = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
         cand = pts.join(salted, ["cx", "cy", "_salt"])
     loc = pip.location(F.col("edges"), F.col("x"), F.col("y"))
-    keep = (loc != "exterior") if boundary else (loc == "interior")
-    return cand.select(point_id, *poly_ids, loc.alias("location")).where(keep)
+    inside = (loc != "exterior") if boundary else (loc == "interior")
+    return cand.select(point_id, *keep, *poly_ids, loc.alias("location")).where(inside)
 
 
 def box_cells(df: DataFrame, cell: float, geom: str = "geometry", grow: float = 0.0) -> DataFrame:

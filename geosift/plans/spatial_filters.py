@@ -21,9 +21,9 @@ from geosift.sources import tables
 
 
 def _areas(spark, tables_dir) -> DataFrame:
-    """Current areas with parsed geometry, materialized so filters do not repeat the parser."""
+    """Current areas with parsed geometry (only the columns the filters need)."""
     cur = layers.current_areas(tables.admin_areas(spark, tables_dir), ["name", "admin_level"])
-    return layers.materialize(cur.select("area_id", "name", "admin_level", "geometry"))
+    return cur.select("area_id", "name", "admin_level", "geometry")
 
 
 def _shape(spark, tables_dir, label) -> shapes.Shape:
@@ -53,6 +53,9 @@ def filter_by_shape(df: DataFrame, shape: shapes.Shape, predicate: str, geom: st
         loc = pip.location(pip.polygon_edges(g), F.lit(x), F.lit(y))
         test = (loc == "interior") if predicate == "contains" else (loc != "exterior")
         return pre.where(test)
+    # The exact test runs in Python on the few rows the box test keeps; they are
+    # materialized first so the UDF reads a stored geometry column.
+    pre = layers.materialize(pre)
     rel = SU.relate_to(g, shape.parts)
     return pre.withColumn("_rel", rel).where(F.col("_rel")[predicate]).drop("_rel")
 
@@ -103,8 +106,7 @@ def spatial_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spatial_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes crossing the 'central window': partly in its interior and partly outside."""
-    routes = layers.materialize(layers.with_geometry(tables.routes(spark, tables_dir), "geom_wkt")
-                                .select("route_id", "kind", "geometry"))
+    routes = layers.with_geometry(tables.routes(spark, tables_dir), "geom_wkt").select("route_id", "kind", "geometry")
     hit = filter_by_shape(routes, _shape(spark, tables_dir, "central window"), "crosses")
     return hit.select("route_id", "kind")
 
@@ -118,7 +120,7 @@ def shape_hit_counts(spark: SparkSession, tables_dir: str, broadcast_rows: int =
     """
     from geosift.operators import spatial_join as SJ
 
-    areas = layers.usable(_areas(spark, tables_dir)).select("area_id", F.col("geometry").alias("ag"))
+    areas = layers.usable(layers.materialize(_areas(spark, tables_dir))).select("area_id", F.col("geometry").alias("ag"))
     shp = layers.with_geometry(tables.query_shapes(spark, tables_dir), "geom_wkt", name="sg") \
         .select("shape_id", "label", "sg")
     n_shapes = shp.count()
