@@ -69,6 +69,22 @@ def polygon_cells(polys: DataFrame, id_cols: list[str], cell: float, geom: str =
     return joined.groupBy(*id_cols, "cx", "cy").agg(F.collect_list("e").alias("edges"))
 
 
+def cell_join(points: DataFrame, point_id: str, cells: DataFrame, est_bytes: int, salt: int = DEFAULT_SALT,
+              broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join point rows to indexed cell rows on (cx, cy), safe for a hot cell.
+
+    ``cells`` is the small side (an index built from polygons or segments).
+    Below ``broadcast_bytes`` it is broadcast, so points are not shuffled at
+    all; above it, it is replicated over ``salt`` buckets and the points are
+    spread over them by a hash of their id.
+    """
+    if est_bytes <= broadcast_bytes:
+        return points.join(F.broadcast(cells), ["cx", "cy"])
+    pts = points.withColumn("_salt", F.pmod(F.xxhash64(F.col(point_id)), F.lit(salt)))
+    salted = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    return pts.join(salted, ["cx", "cy", "_salt"]).drop("_salt")
+
+
 def _size_bytes(cells: DataFrame) -> int:
     row = cells.agg(F.count("*").alias("n"), F.sum(F.size("edges")).alias("e")).collect()[0]
     return int((row["n"] or 0) * 48 + (row["e"] or 0) * 40)
@@ -88,12 +104,7 @@ def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_
     cells = S.checkpoint(polygon_cells(polys, poly_ids, cell))
     pts = points.select(point_id, *keep, "x", "y", cell_of(F.col("x"), cell).alias("cx"),
                         cell_of(F.col("y"), cell).alias("cy"))
-    if _size_bytes(cells) <= broadcast_bytes:
-        cand = pts.join(F.broadcast(cells), ["cx", "cy"])
-    else:
-        pts = pts.withColumn("_salt", F.pmod(F.xxhash64(F.col(point_id)), F.lit(salt)))
-        salted = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-        cand = pts.join(salted, ["cx", "cy", "_salt"])
+    cand = cell_join(pts, point_id, cells, _size_bytes(cells), salt, broadcast_bytes)
     loc = pip.location(F.col("edges"), F.col("x"), F.col("y"))
     inside = (loc != "exterior") if boundary else (loc == "interior")
     return cand.select(point_id, *keep, *poly_ids, loc.alias("location")).where(inside)

@@ -142,3 +142,91 @@ def test_spatial_join_equals_filtered_cross_join(spark, tables_dir):
     got = [(r.area_id, r.place_id) for r in spatial_joins.spatial_join(spark, tables_dir).collect()]
     assert len(got) == len(set(got)), "pairs repeated"
     assert set(got) == want
+
+
+def _current_points(spark, d):
+    rows = history.latest_places_of(tables.places(spark, d)).select("place_id", "area_id", "geom_json").collect()
+    out = []
+    for r in rows:
+        wkt = _points_wkt(r["geom_json"])
+        if wkt is not None:
+            out.append((r["place_id"], r["area_id"], wkt))
+    return out
+
+
+def _xy(wkt):
+    inner = wkt[len("MULTIPOINT("):-1]
+    return [tuple(float(v) for v in p.strip("() ").split()) for p in inner.split("),")]
+
+
+def test_places_near_routes_brute_force(spark, tables_dir):
+    from fractions import Fraction as Q
+
+    d = Q(spatial_joins.NEAR_DISTANCE)
+    jts = Jts(spark)
+    routes = []
+    for r in tables.routes(spark, tables_dir).collect():
+        g = _usable(jts, r["geom_wkt"])
+        if g is None:
+            continue
+        segs = []
+        for k in range(g.getNumGeometries()):
+            cs = g.getGeometryN(k).getCoordinates()
+            segs += [((cs[i].getX(), cs[i].getY()), (cs[i + 1].getX(), cs[i + 1].getY())) for i in range(len(cs) - 1)]
+        routes.append((r["route_id"], segs))
+
+    def near(p, a, b):
+        px, py, ax, ay, bx, by = map(Q, (*p, *a, *b))
+        dx, dy = bx - ax, by - ay
+        l2 = dx * dx + dy * dy
+        t = (px - ax) * dx + (py - ay) * dy
+        if l2 == 0 or t <= 0:
+            return (px - ax) ** 2 + (py - ay) ** 2 <= d * d
+        if t >= l2:
+            return (px - bx) ** 2 + (py - by) ** 2 <= d * d
+        cross = dx * (py - ay) - dy * (px - ax)
+        return cross * cross <= d * d * l2
+
+    want = set()
+    for pid, _, wkt in _current_points(spark, tables_dir):
+        pts = _xy(wkt)
+        for rid, segs in routes:
+            if any(near(p, a, b) for p in pts for a, b in segs):
+                want.add((rid, pid))
+    got = [(r.route_id, r.place_id) for r in spatial_joins.places_near_routes(spark, tables_dir).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+
+
+def test_route_crossings_and_area_counts_match_jts(spark, tables_dir):
+    jts = Jts(spark)
+    areas = [(r["area_id"], r["admin_level"], r["parent_id"], _usable(jts, r["geom_wkt"]))
+             for r in _current_areas(spark, tables_dir)]
+    usable = [(a, lvl, g) for a, lvl, _, g in areas if g is not None]
+    want_cross = {}
+    for r in tables.routes(spark, tables_dir).collect():
+        g = _usable(jts, r["geom_wkt"])
+        if g is not None:
+            want_cross[r["route_id"]] = sum(1 for _, lvl, ga in usable if lvl == 3 and g.crosses(ga))
+    got_cross = {r.route_id: r.n_crossed for r in spatial_joins.routes_crossing_areas(spark, tables_dir).collect()}
+    assert got_cross == want_cross
+
+    pts = [(pid, jts.read(wkt)) for pid, _, wkt in _current_points(spark, tables_dir)]
+    want_n = {a: sum(1 for _, pg in pts if g.intersects(pg)) for a, _, g in usable}
+    got_n = {r.area_id: r.n_places for r in spatial_joins.places_per_area(spark, tables_dir).collect()}
+    assert got_n == want_n
+
+    geoms = {a: g for a, _, _, g in areas}
+    current = set(geoms)
+    want_h = {}
+    for a, _, parent, g in areas:
+        if parent is None:
+            continue
+        if parent not in current:
+            want_h[a] = "parent_missing"
+        elif g is None or geoms[parent] is None:
+            want_h[a] = "no_geometry"
+        else:
+            want_h[a] = "ok" if geoms[parent].covers(g) else "outside"
+    got_h = {r.area_id: r.status for r in spatial_joins.hierarchy_containment_check(spark, tables_dir).collect()}
+    assert got_h == want_h
