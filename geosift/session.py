@@ -64,9 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint(df):
-    """Reliable checkpoint of ``df`` in the shared folder: cuts lineage, survives executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` and survives the loss
+    of any executor, and the columnar copy is cheaper to write and to read
+    back (with column pruning) than serialized checkpoint files.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/geosift/tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
