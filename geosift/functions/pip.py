@@ -147,3 +147,24 @@ def intersects_constant(geom: Column, shape_edges: list, shape_poly_edges: list,
         shape_points_on_g = shape_points_on_g | F.exists(g_points, lambda v: (v["x"] == float(x)) & (v["y"] == float(y)))
     return F.when(geom.isNotNull(), F.coalesce(cross | g_in_shape | shape_in_g | g_points_on_shape | shape_points_on_g,
                                                F.lit(False)))
+
+
+def segments_overlap(e: Column, w: Column) -> Column:
+    """Two segments lie on one line and share a piece of positive length."""
+    collinear = (orient(e, w["x1"], w["y1"]) == 0) & (orient(e, w["x2"], w["y2"]) == 0)
+    by_x = F.abs(e["x2"] - e["x1"]) >= F.abs(e["y2"] - e["y1"])
+    lo_x = F.greatest(F.least(e["x1"], e["x2"]), F.least(w["x1"], w["x2"]))
+    hi_x = F.least(F.greatest(e["x1"], e["x2"]), F.greatest(w["x1"], w["x2"]))
+    lo_y = F.greatest(F.least(e["y1"], e["y2"]), F.least(w["y1"], w["y2"]))
+    hi_y = F.least(F.greatest(e["y1"], e["y2"]), F.greatest(w["y1"], w["y2"]))
+    return collinear & F.when(by_x, lo_x < hi_x).otherwise(lo_y < hi_y)
+
+
+def boundaries_meet(a: Column, b: Column) -> Column:
+    """Some edge of polygon set ``a`` meets some edge of ``b`` (closed segments)."""
+    return F.exists(polygon_edges(a), lambda e: F.exists(polygon_edges(b), lambda w: segments_meet(e, w)))
+
+
+def boundaries_share_length(a: Column, b: Column) -> Column:
+    """The boundaries of ``a`` and ``b`` share a piece of positive length."""
+    return F.exists(polygon_edges(a), lambda e: F.exists(polygon_edges(b), lambda w: segments_overlap(e, w)))
