@@ -12,7 +12,7 @@ LOG_SCHEMA = ("fetch_id long, scan_id long, project_id string, dataset_id string
               "fetched_at timestamp, body string")
 
 
-def _reference_walk(rows):
+def _sequential_walk(rows):
     """Sequential walk of one scan, written plainly for comparison."""
     ok = {}
     for r in sorted(rows, key=lambda r: (r["fetched_at"], r["fetch_id"])):
@@ -57,7 +57,7 @@ def test_walk_matches_sequential_walk(spark, tables_dir_small):
         by_scan.setdefault(r["scan_id"], []).append(r)
     want = {}
     for scan, rows in by_scan.items():
-        for seq, (fid, n, stop) in enumerate(_reference_walk(rows), start=1):
+        for seq, (fid, n, stop) in enumerate(_sequential_walk(rows), start=1):
             want[(scan, seq)] = (fid, n, stop)
     got = {(r.scan_id, r.page_seq): (r.fetch_id, r.n_features, r.stop)
            for r in fetch_log.follow_page_cursors(spark, tables_dir_small).collect()}
