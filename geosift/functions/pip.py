@@ -24,10 +24,31 @@ def ring_edges(ring: Column) -> Column:
     return F.filter(segs, lambda e: (e["x1"] != e["x2"]) | (e["y1"] != e["y2"]))
 
 
+def merge_collinear(ring: Column) -> Column:
+    """Drop interior vertices that lie on a straight run between their neighbours.
+
+    A vertex is dropped only when it is collinear with both neighbours and
+    the path keeps its direction through it, so the ring covers the same
+    points and casts the same ray crossings with fewer edges.
+    """
+    n = F.size(ring)
+
+    def keep(i):
+        a, b, c = ring[i - 1], ring[i], ring[i + 1]
+        cross = (b["x"] - a["x"]) * (c["y"] - b["y"]) - (b["y"] - a["y"]) * (c["x"] - b["x"])
+        dot = (b["x"] - a["x"]) * (c["x"] - b["x"]) + (b["y"] - a["y"]) * (c["y"] - b["y"])
+        return (cross != 0) | (dot <= 0)
+
+    inner = F.when(n >= 3, F.filter(F.sequence(F.lit(1), n - 2), keep)).otherwise(F.array().cast("array<int>"))
+    idx = F.concat(F.array(F.lit(0)), inner, F.array(n - 1))
+    return F.when(n >= 3, F.transform(idx, lambda i: ring[i])).otherwise(ring)
+
+
 def polygon_edges(geom: Column) -> Column:
-    """Edges of all rings of all polygon parts of a geometry."""
+    """Edges of all rings of all polygon parts of a geometry (straight runs merged)."""
     polys = F.filter(geom["parts"], lambda p: p["dim"] == 2)
-    return F.flatten(F.transform(polys, lambda p: F.flatten(F.transform(p["rings"], ring_edges))))
+    return F.flatten(F.transform(polys, lambda p: F.flatten(
+        F.transform(p["rings"], lambda r: ring_edges(merge_collinear(r))))))
 
 
 def line_edges(geom: Column) -> Column:
