@@ -55,8 +55,21 @@ def relate_pair(a: Column, b: Column) -> Column:
     @F.arrow_udf(RELATION_TYPE)
     def relate_rows(ga: pa.Array, gb: pa.Array) -> pa.Array:
         out = []
+        prepared = {}
+
+        def prepare(parts):
+            # Rows often share one side (a parent, a shape): prepare each distinct geometry once.
+            key = tuple((d, tuple(r.tobytes() for r in rings)) for d, rings in parts)
+            if key not in prepared:
+                prepared[key] = T.Prepared(parts)
+            return prepared[key]
+
         for pa_, pb_ in zip(T.parts_from_arrow(ga), T.parts_from_arrow(gb)):
-            out.append(T.relation(pa_, pb_))
+            if pa_ is None or pb_ is None:
+                out.append(None)
+                continue
+            a, b = prepare(pa_), prepare(pb_)
+            out.append(T.predicates(T.relate_prepared(a, b), a.dim, b.dim))
         return _to_arrow(out)
 
     return relate_rows(a, b)
