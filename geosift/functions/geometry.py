@@ -466,10 +466,11 @@ def counts(geom: Column | str) -> Column:
     g = F.col(geom) if isinstance(geom, str) else geom
     parts = g["parts"]
     polys = F.filter(parts, lambda p: p["dim"] == 2)
+    ok = g.isNotNull()
     return F.struct(
-        F.size(polys).alias("n_parts"),
-        F.aggregate(polys, F.lit(0), lambda acc, p: acc + F.size(p["rings"])).alias("n_rings"),
-        F.size(positions(g)).alias("n_vertices"))
+        F.when(ok, F.size(polys)).alias("n_parts"),
+        F.when(ok, F.aggregate(polys, F.lit(0), lambda acc, p: acc + F.size(p["rings"]))).alias("n_rings"),
+        F.when(ok, F.size(positions(g))).alias("n_vertices"))
 
 
 def bbox_overlaps(bbox: Column, xmin: float, ymin: float, xmax: float, ymax: float) -> Column:

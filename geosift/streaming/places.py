@@ -95,7 +95,9 @@ def geofence_counts(stream: DataFrame, shapes: list[Shape], out_dir: str) -> Cha
     """
     rows = layers.with_geometry(_on_time(stream), "geom_json", fmt="geojson")
     rows = rows.withColumn("points", layers.point_set())
-    hits = (rows.select("place_id", F.date_trunc("day", "observed_at").alias("day_start"),
+    # UTC day by epoch arithmetic, whatever the session time zone.
+    day_start = F.timestamp_seconds(F.floor(F.unix_seconds("observed_at") / 86400) * 86400)
+    hits = (rows.select("place_id", day_start.alias("day_start"),
                         F.explode(_shape_hits(shapes)).alias("shape_id"))
                 .withWatermark("day_start", "26 hours")
                 .dropDuplicates(["shape_id", "day_start", "place_id"]))
@@ -113,4 +115,5 @@ GEOFENCE_SCHEMA = T.StructType([T.StructField("shape_id", T.LongType()),
 
 def read_geofence(spark: SparkSession, log: ChangeLog) -> DataFrame:
     merged = log.merged(spark, GEOFENCE_SCHEMA, ["shape_id", "day_start"], ["n_places"])
-    return merged.select("shape_id", F.to_date("day_start").alias("day"), "n_places")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("day_start") / 86400).cast("int"))
+    return merged.select("shape_id", day.alias("day"), "n_places")
