@@ -93,7 +93,7 @@ def bbox_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of current areas whose planar area exceeds 0.0002."""
-    cur = layers.current_areas(_areas(spark, tables_dir))
+    cur = layers.current_areas(_areas(spark, tables_dir), [])
     return cur.where(G.area("geometry") > 0.0002).agg(F.count("*").alias("n"))
 
 
@@ -120,7 +120,7 @@ def wkt_to_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geometry_to_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GeoJSON text of every current area's geometry, types, holes and vertex order kept."""
-    cur = layers.current_areas(_areas(spark, tables_dir))
+    cur = layers.current_areas(_areas(spark, tables_dir), [])
     return cur.select("area_id", G.to_geojson("geometry").alias("geojson"))
 
 
@@ -139,7 +139,7 @@ def geometry_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geometry_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre of mass of every current area's geometry."""
-    cur = layers.current_areas(_areas(spark, tables_dir))
+    cur = layers.current_areas(_areas(spark, tables_dir), [])
     c = G.centroid("geometry")
     return cur.select("area_id", c["x"].alias("cx"), c["y"].alias("cy"))
 
@@ -164,7 +164,7 @@ def invalid_geometry_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
 
 def bbox_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bbox columns of each current area compared with its geometry's box."""
-    cur = layers.current_areas(_areas(spark, tables_dir))
+    cur = layers.current_areas(_areas(spark, tables_dir), ["bbox_xmin", "bbox_ymin", "bbox_xmax", "bbox_ymax"])
     b = F.col("geometry.bbox")
     stored = ["bbox_xmin", "bbox_ymin", "bbox_xmax", "bbox_ymax"]
     status = (F.when(b.isNull(), F.lit("no_geometry"))
@@ -189,9 +189,14 @@ def sql_area_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(AREA_PROJECTION_SQL)
 
 
-def single_points(places: DataFrame) -> DataFrame:
-    """Current places whose geometry is one readable GeoJSON Point, with x and y."""
-    cur = layers.with_geometry(history.latest_places_of(places), "geom_json", fmt="geojson")
+def single_points(places: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Current places whose geometry is one readable GeoJSON Point, with x and y.
+
+    Only ``cols`` (plus the key, version times and geometry text) go through
+    the version merge, since the merge's row struct cannot be pruned later.
+    """
+    keep = list(dict.fromkeys(["place_id", "observed_at", "ingested_at", "geom_json", *(cols or [])]))
+    cur = layers.with_geometry(history.latest_places_of(places.select(*keep)), "geom_json", fmt="geojson")
     pt = F.col("geometry.parts")[0]["rings"][0][0]
     return (cur.where(F.col("geometry.type") == "Point")
                .withColumn("x", pt["x"]).withColumn("y", pt["y"]))
@@ -199,7 +204,7 @@ def single_points(places: DataFrame) -> DataFrame:
 
 def grid_density(spark: SparkSession, tables_dir: str, cells_per_unit: int = 64) -> DataFrame:
     """Current places per fine grid cell (1/64 unit), aggregated map-side before the shuffle."""
-    pts = single_points(_places(spark, tables_dir))
+    pts = single_points(_places(spark, tables_dir), [])
     return (pts.select(F.floor(F.col("x") * cells_per_unit).cast("int").alias("cell_x"),
                        F.floor(F.col("y") * cells_per_unit).cast("int").alias("cell_y"))
                .groupBy("cell_x", "cell_y").agg(F.count("*").alias("n")))
@@ -213,7 +218,7 @@ def clustered_feature_write(spark: SparkSession, tables_dir: str, cell_size: flo
     statistics on cell_x, cell_y, x and y let later window queries skip row
     groups.
     """
-    pts = single_points(_places(spark, tables_dir))
+    pts = single_points(_places(spark, tables_dir), ["category"])
     out = pts.select("place_id", "x", "y",
                      F.floor(F.col("x") / cell_size).cast("int").alias("cell_x"),
                      F.floor(F.col("y") / cell_size).cast("int").alias("cell_y"), "category")
@@ -226,7 +231,7 @@ def clustered_feature_write(spark: SparkSession, tables_dir: str, cell_size: flo
 
 def approx_bbox_extent_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 0.5/0.9/0.99 quantiles of current area widths and heights (for sizing a join grid)."""
-    cur = layers.usable(layers.current_areas(_areas(spark, tables_dir)))
+    cur = layers.usable(layers.current_areas(_areas(spark, tables_dir), []))
     b = F.col("geometry.bbox")
     qs = [0.5, 0.9, 0.99]
     agg = cur.agg(F.percentile_approx(b["xmax"] - b["xmin"], qs, 10000).alias("width"),
