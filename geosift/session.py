@@ -53,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not (sc.master == "local" or sc.master.startswith("local[")):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for job output "
                 "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)")
@@ -68,14 +68,22 @@ def checkpoint(df):
 
     This cuts the lineage like ``DataFrame.checkpoint`` and survives the loss
     of any executor, and the columnar copy is cheaper to write and to read
-    back (with column pruning) than serialized checkpoint files.
+    back (with column pruning) than serialized checkpoint files.  The table is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/geosift/tables/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop delete an intermediate table of this run when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """A folder for one job's tables under the shared checkpoint folder.
 
