@@ -56,21 +56,31 @@ def new_model(vocabulary: Vocabulary, width: int = 16, window: int = 32, seed: i
             "near": np.zeros(window, np.float32), "out": np.zeros((width, vocabulary.classes), np.float32)}
 
 
-def attend(m: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Attention weights and hidden states for windows of symbols (windows x places); no place sees later ones."""
+def attend(m: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Attention over windows of symbols (windows x places): raw weights, their sums, and hidden states.
+
+    No place sees later ones.  The weights of a place are its raw weights divided by their sum.
+    """
     n = seen.shape[1]
     back = np.arange(n)[:, None] - np.arange(n)
-    near = np.where(back >= 0, m["near"][np.maximum(back, 0)], NEG)
     weights = m["query"][seen] @ m["key"][seen].transpose(0, 2, 1)
-    weights += near
-    np.exp(np.minimum(weights, 30, out=weights), out=weights)
-    weights /= weights.sum(2, keepdims=True)
-    return weights, weights @ m["value"][seen]
+    weights += np.where(back >= 0, m["near"][np.maximum(back, 0)], NEG)
+    np.exp(weights, out=weights)
+    value = np.concatenate([m["value"], np.ones((len(m["value"]), 1), np.float32)], axis=1)
+    found = weights @ value[seen]
+    return weights, found[..., -1:], found[..., :-1] / found[..., -1:]
+
+
+def bounded(m: dict[str, np.ndarray], most: float = 40.0) -> dict[str, np.ndarray]:
+    """The model with queries and keys short enough that no attention weight overflows."""
+    longest = lambda w: float(np.sqrt((w * w).sum(1).max()))
+    shrink = min(1.0, (most / max(longest(m["query"]) * longest(m["key"]), 1e-9)) ** 0.5)
+    return m | {"query": m["query"] * np.float32(shrink), "key": m["key"] * np.float32(shrink), "near": np.clip(m["near"], -most, most)}
 
 
 def log_chances(m: dict[str, np.ndarray], v: Vocabulary, seen: np.ndarray, following: np.ndarray, skip: int) -> np.ndarray:
     """Log-probability of each place's following symbol, from place ``skip`` of the windows on."""
-    hidden = attend(m, seen)[1][:, skip:].reshape(-1, m["out"].shape[0])
+    hidden = attend(m, seen)[2][:, skip:].reshape(-1, m["out"].shape[0])
     last, following = seen[:, skip:].ravel(), following[:, skip:].ravel()
     logits = hidden @ m["out"]
     logits += v.outer[last]
@@ -81,7 +91,8 @@ def log_chances(m: dict[str, np.ndarray], v: Vocabulary, seen: np.ndarray, follo
 def gradients(m: dict[str, np.ndarray], v: Vocabulary, seen: np.ndarray, following: np.ndarray,
               real: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean negative log-probability over the places that are ``real``."""
-    weights, hidden = attend(m, seen)
+    weights, sums, hidden = attend(m, seen)
+    weights /= sums
     logits = hidden @ m["out"] + v.outer[seen]
     following = v.of[following]
     slope = np.exp(logits - logits.max(2, keepdims=True))
@@ -133,7 +144,7 @@ def train(m: dict[str, np.ndarray], v: Vocabulary, texts: list[np.ndarray], over
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.99 * second[k] + 0.01 * g * g
             m[k] = (m[k] - rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return m
+    return bounded(m)
 
 
 def score(m: dict[str, np.ndarray], v: Vocabulary, texts: list[np.ndarray], overlap: int = 8, rows: int = 512) -> np.ndarray:

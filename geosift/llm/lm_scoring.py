@@ -27,11 +27,28 @@ END_WORD, END_ID = b"\n", SPECIAL["<|endoftext|>"]
 SYMBOLS = 1024
 
 
+class WordIds(dict):
+    """The 16-bit subword ids of a word with a space before it, remembered for the most recent ``limit`` words.
+
+    A subword never reaches over a space, so a text's ids are those of its words.
+    """
+
+    def __init__(self, ranks: bytes, limit: int = 400_000):
+        super().__init__()
+        self.encode, self.limit = encoder(ranks), limit
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = ids = np.array(self.encode(" " + word.decode()), "<u2").tobytes()
+        return ids
+
+
 def read_texts(docs: DataFrame, ranks: bytes, most_words: int = 500_000) -> DataFrame:
     """Rows of two kinds: (row, subwords) of each text, and (word, n) counts of its training texts.
 
-    ``docs`` has row, text and training.  Subword ids are 16-bit, of the lower-cased words with single spaces
-    between them and the end mark.  A task hands on its word counts when it knows ``most_words`` words.
+    ``docs`` has row, text and training.  Subword ids are 16-bit, of the lower-cased words, each with a
+    single space before it, and the end mark.  A task hands on its word counts when it knows ``most_words`` words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = pa.schema([("row", pa.int64()), ("training", pa.bool_()), ("subwords", pa.binary()), ("word", pa.binary()),
@@ -43,12 +60,12 @@ def read_texts(docs: DataFrame, ranks: bytes, most_words: int = 500_000) -> Data
                                            pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], schema=schema)
 
     def scan(batches):
-        encode, words = encoder(shared.value), Counter()
+        ids, words, end = WordIds(shared.value), Counter(), np.array([END_ID], "<u2").tobytes()
         for batch in batches:
             subwords = []
             for text, training in zip(utf8(batch.column(1)), batch.column(2).to_pylist()):
                 found = text.lower().split()
-                subwords.append(np.array([*encode(b" ".join(found).decode()), END_ID], "<u2").tobytes())
+                subwords.append(b"".join(map(ids.__getitem__, found)) + end)
                 if training:
                     words.update(found)
                     words[END_WORD] += 1
@@ -82,7 +99,7 @@ def summed(texts: DataFrame, count, size: int) -> np.ndarray:
 
 
 def fit(texts: DataFrame, ranks: bytes, rate: float = 0.02, least: int = 2000,
-        rounds: int = 5) -> tuple[attention.Vocabulary, dict[str, np.ndarray]]:
+        rounds: int = 3) -> tuple[attention.Vocabulary, dict[str, np.ndarray]]:
     """Count neighbours over all training texts and train the attention layer on a sample of them.
 
     The sample is the share ``rate`` of the training texts, but about ``least`` texts if that is more.
@@ -140,7 +157,7 @@ def model_scores(texts: DataFrame, vocabulary: attention.Vocabulary, model: dict
     return texts.select("row", "subwords").mapInArrow(scan, "row long, score double")
 
 
-def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 17) -> DataFrame:
+def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     """(row, n_tokens, n_known, train_tokens, base_score) by smoothed word counts; ``counts`` has (word, n)."""
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, kinds = totals["n"] or 0, totals["v"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,20 @@ OUTPUT = pa.schema([("id", pa.int64()), ("score", pa.float64()), ("offending", p
     [("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))])
 
 
-def features(word: str) -> list[str]:
+#: Features are numbered by a hash of this many values; the few that share a number share a weight.
+FEATURES = 1 << 22
+
+
+def features(word: str) -> list[int]:
     """A word and its beginnings of two to eight letters, so that inflected and compound forms are known too."""
-    return [f"={word}", *(word[:n] for n in range(2, min(len(word), 8) + 1))]
+    return [crc32(x.encode("utf-8", "surrogatepass")) % FEATURES for x in (
+        f"={word}", *(word[:n] for n in range(2, min(len(word), 8) + 1)))]
 
 
 class WordScores(dict):
     """The summed weight of a word's features, remembered for the most recent ``limit`` different words."""
 
-    def __init__(self, weights: dict[str, float], limit: int = 1 << 19):
+    def __init__(self, weights: dict[int, float], limit: int = 1 << 19):
         super().__init__()
         self.weights, self.limit = weights, limit
 
@@ -44,6 +50,20 @@ class WordScores(dict):
         return score
 
 
+class WordFeatures(dict):
+    """The places in ``index`` of a word's features, remembered for the most recent ``limit`` different words."""
+
+    def __init__(self, index: dict[int, int], limit: int = 1 << 17):
+        super().__init__()
+        self.index, self.limit = index, limit
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = found = [self.index[f] for f in features(word) if f in self.index]
+        return found
+
+
 def sentence_logits(text: str, scores: WordScores, bias: float) -> tuple[list[tuple[int, int]], np.ndarray]:
     """The sentences of a text as (start, end), and each one's log-odds of being toxic."""
     found = [(m.span(), WORD.findall(m[0].lower())) for m in SENTENCE.finditer(text)]
@@ -52,30 +72,24 @@ def sentence_logits(text: str, scores: WordScores, bias: float) -> tuple[list[tu
 
 
 def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int = 5, min_excess: float = 4.0,
-          epochs: int = 40, batch: int = 256, rate: float = 0.3, seed: int = 0) -> tuple[dict[str, float], float]:
+          epochs: int = 40, batch: int = 256, rate: float = 0.3, seed: int = 0) -> tuple[dict[int, float], float]:
     """Feature weights and bias of the sentence model, fitted to document labels by AdaGrad.
 
     ``weight`` is each document's weight in the loss.  Only features in at least ``min_docs`` documents, more of
     them toxic than chance allows by ``min_excess`` standard deviations, take part: otherwise the model learns
     the training documents by their rare words.
     """
-    sentences = [[set(WORD.findall(s)) for s in SENTENCE.findall(t.lower())] for t in texts]
-    docs_with, share = ({}, {}), toxic.mean() if len(toxic) else 0.0
-    for found, label in zip(sentences, toxic.tolist()):
-        seen = docs_with[label]
-        for f in {f for w in set(chain.from_iterable(found)) for f in features(w)}:
-            seen[f] = seen.get(f, 0) + 1
-
-    def telling(f: str, k: int) -> bool:
-        n = k + docs_with[0].get(f, 0)
-        return n >= min_docs and k - n * share > min_excess * (n * share * (1 - share)) ** 0.5
-
-    index = {f: i for i, f in enumerate(f for f, k in docs_with[1].items() if telling(f, k))}
-    known: dict[str, list[int]] = {}
+    docs_with, share = np.zeros((2, FEATURES), np.int32), toxic.mean() if len(toxic) else 0.0
+    for text, label in zip(texts, toxic.astype(int).tolist()):
+        words = set(WORD.findall(text.lower()))
+        docs_with[label, np.unique(np.fromiter(chain.from_iterable(map(features, words)), np.int64))] += 1
+    n = docs_with.sum(0)
+    telling = np.flatnonzero((n >= min_docs) & (docs_with[1] - n * share > min_excess * np.sqrt(n * share * (1 - share))))
+    index = {f: i for i, f in enumerate(telling.tolist())}
+    known = WordFeatures(index)
     docs = []  # of each: the features of all its sentences, the sentence of each feature, the number of sentences
-    for found in sentences:
-        rows = [[i for w in words for i in known.setdefault(w, [index[f] for f in features(w) if f in index])]
-                for words in found if words]
+    for text in texts:
+        rows = [[i for w in words for i in known[w]] for s in SENTENCE.findall(text.lower()) if (words := set(WORD.findall(s)))]
         docs.append((np.array(list(chain.from_iterable(rows)), np.int32),
                      np.repeat(np.arange(len(rows)), [len(r) for r in rows]), len(rows)))
     w, squares, bias, bias_square = np.zeros(len(index)), np.full(len(index), 1e-3), -5.0, 1e-3
@@ -101,8 +115,8 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int
     return {f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-4}, float(bias)
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_chars: int = 50_000, id_col: str = "doc_id",
-        text_col: str = "text", label_col: str = "toxic") -> tuple[dict[str, float], float]:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: int = 50_000, id_col: str = "doc_id",
+        text_col: str = "text", label_col: str = "toxic") -> tuple[dict[int, float], float]:
     """Train the sentence model on labelled documents: feature weights and bias.
 
     The training sample has up to ``per_label`` toxic and as many harmless documents, chosen by a hash of their
@@ -123,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_chars: in
     return train(sample["_text"].tolist(), toxic, (share / np.maximum(seen, 1e-9))[toxic.astype(int)])
 
 
-def score(docs: DataFrame, weights: dict[str, float], bias: float, threshold: float = 0.5, id_col: str = "doc_id",
+def score(docs: DataFrame, weights: dict[int, float], bias: float, threshold: float = 0.5, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """(id, score, offending) of every document: the chance that it is toxic, and the sentences that are.
 
