@@ -108,9 +108,10 @@ def _parts_from_depths(kind: Column, d1: Column, d2: Column, d3: Column, d4: Col
         return (F.when(kind == "Point", point)
                  .when(kind == "LineString", F.when(F.size(p2) >= 2, F.array(_part(1, F.array(p2)))))
                  .when(kind == "Polygon", F.when(_all(p3, _closed) & (F.size(p3) >= 1), F.array(_part(2, p3))))
-                 .when(kind == "MultiPoint", F.coalesce(
+                 .when(kind == "MultiPoint", F.coalesce(*[
                      F.transform(p2, lambda v: _part(0, F.array(F.array(v)))),
-                     F.when(_all(p3, lambda r: F.size(r) == 1), F.transform(p3, lambda r: _part(0, F.array(r))))))
+                     F.when(_all(p3, lambda r: F.size(r) == 1), F.transform(p3, lambda r: _part(0, F.array(r))))
+                 ][:1 if point_depth_one else 2]))
                  .when(kind == "MultiLineString", F.when(_all(p3, lambda r: F.size(r) >= 2),
                                                          F.transform(p3, lambda r: _part(1, F.array(r)))))
                  .when(kind == "MultiPolygon", F.when(polys_ok, F.transform(p4, lambda q: _part(2, q))))
@@ -220,7 +221,16 @@ def parse_wkt(wkt: Column | str) -> Column:
         ok = ~is_gc | gc_empty | (F.length(gc_body) > 0)
         return _assemble(_type_name(kw), _member_parts(members, point_depth_one=False), ok)
 
-    return _let(F.upper(F.trim(wkt)), body)
+    return _let(_plain_wkt(wkt), body)
+
+
+def _plain_wkt(wkt: Column) -> Column:
+    """Upper-case WKT with single spaces and numbers as JSON has them; null if its brackets do not balance."""
+    text = F.trim(F.regexp_replace(F.upper(wkt), r"\s+", " "))
+    numbers = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        text, r"(^|[ (,])\+(?=[0-9.])", "$1"), r"(?<![0-9])\.(?=[0-9])", "0."), r"(?<=[0-9])\.(?![0-9])", ".0")
+    text = F.when(text.rlike(r"\+|(?<![0-9])\.|\.(?![0-9])"), numbers).otherwise(text)
+    return F.when(F.length(F.replace(text, F.lit("("))) == F.length(F.replace(text, F.lit(")"))), text)
 
 
 # ----------------------------------------------------------------------------
@@ -258,9 +268,13 @@ def parse_geojson(text: Column | str) -> Column:
         ok = kind.isNotNull() & (~is_gc | o["geometries"].isNotNull())
         return _assemble(kind, _member_parts(members, point_depth_one=True), ok)
 
-    general = _let(F.from_json(text, _GEOJSON_SCHEMA), body)
+    # As the only element of an array, a text with anything behind its object is a syntax error.
+    strict = {"allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_GEOJSON_SCHEMA}>", strict)
+    general = _let(F.when(F.size(whole) == 1, F.get(whole, 0)), body)
     # Fast path without lambdas for the common case, a plain Point.
-    pt = F.from_json(text, "struct<type:string,coordinates:array<double>>")
+    points = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<type:string,coordinates:array<double>>>", strict)
+    pt = F.when(F.size(points) == 1, F.get(points, 0))
     coords = pt["coordinates"]
     c = [F.get(coords, 0), F.get(coords, 1)]
     fast_ok = (pt["type"] == "Point") & coords.isNotNull() & (F.size(coords) >= 2) & c[0].isNotNull() & c[1].isNotNull() & \

@@ -28,8 +28,8 @@ DATETIME_FORMAT = "date-time"
 INT_MIN = -(2 ** 31)
 INT_MAX = 2 ** 31 - 1
 
-_DATETIME = (r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?"
-             r"(Z|[+-]\d{2}:\d{2}(\[[^\]]+\])?)?$")
+_DATETIME = (r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(?:(:\d{2})(\.\d+)?)?"
+             r"(Z|[+-]\d{2}:\d{2}(\[[^\]]+\])?)?\z")
 
 
 def table_type(declared_type: str | None, declared_format: str | None) -> str | None:

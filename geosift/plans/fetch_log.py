@@ -211,20 +211,19 @@ def property_kind_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.sum(F.when((k != "null") & typed_null, 1).otherwise(0)).cast("long").alias("typed_null")))
     feats = pages.explode_features(log.where(F.col("status") == 200))
     totals = feats.groupBy("dataset_id", "collection_id").agg(F.count("*").alias("n"))
-    declared = F.broadcast(_declared(docs)).join(totals.select("dataset_id", "collection_id"),
-                                                 ["dataset_id", "collection_id"])
+    declared = _declared(docs)
     undeclared_seen = seen.join(F.broadcast(_declared_any(docs)), ["dataset_id", "collection_id", "property"],
                                 "left_anti")
     keys = (undeclared_seen.select("dataset_id", "collection_id", "property")
                 .unionByName(declared.select("dataset_id", "collection_id", "property")).distinct())
-    out = (keys.join(totals, ["dataset_id", "collection_id"])
+    out = (keys.join(totals, ["dataset_id", "collection_id"], "left")
                .join(seen.drop("table_type"), ["dataset_id", "collection_id", "property"], "left")
                .join(F.broadcast(_declared(docs)), ["dataset_id", "collection_id", "property"], "left"))
     present = F.coalesce("present", F.lit(0).cast("long"))
     json_null = F.coalesce("json_null", F.lit(0).cast("long"))
     return out.select("collection_id", "property", F.col("table_type").alias("declared_type"),
                       present.alias("present"), json_null.alias("json_null"),
-                      (F.col("n") - present - json_null).alias("absent"),
+                      (F.coalesce("n", F.lit(0).cast("long")) - present - json_null).alias("absent"),
                       F.when(F.col("table_type").isNotNull(), F.coalesce("typed_null", F.lit(0).cast("long")))
                        .alias("typed_null"))
 

@@ -307,7 +307,7 @@ def geojson_feature_export(spark: SparkSession, tables_dir: str, page_size: int
     feats = ranked(cur.select("area_id", "name", "admin_level", G.to_geojson("geometry").alias("gj")), "area_id")
     feature = F.concat(F.lit('{"type":"Feature","id":'), F.col("area_id").cast("string"),
                        F.lit(',"geometry":'), F.coalesce(F.col("gj"), F.lit("null")),
-                       F.lit(',"properties":'), F.to_json(F.struct("name", "admin_level")), F.lit("}"))
+                       F.lit(',"properties":'), F.to_json(F.struct("name", "admin_level"), {"ignoreNullFields": "false"}), F.lit("}"))
     page_no = ((F.col("rank") - 1) / page_size).cast("long") + 1
     total = feats.count()
     n_pages = (total + page_size - 1) // page_size

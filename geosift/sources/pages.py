@@ -59,7 +59,6 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 WALK_SCHEMA = ("scan_id long, page_seq int, fetch_id long, request_href string, n_features int, "
                "readable boolean, stop string")
-SHORT_SCAN_PAGES = 256
 
 
 def _nodes(info: DataFrame) -> DataFrame:
@@ -72,38 +71,7 @@ def _nodes(info: DataFrame) -> DataFrame:
               .select("scan_id", "href", "n.*"))
 
 
-def _walk_scan(pdf):
-    """Walk one short scan's nodes in cursor order (a bounded group: at most SHORT_SCAN_PAGES nodes)."""
-    import pandas as pd
-
-    by_href = {r.href: r for r in pdf.itertuples(index=False)}
-    posts = [r for r in by_href.values() if r.method == "POST"]
-    out = []
-    if posts:
-        node = min(posts, key=lambda r: r.fetch_id)
-        seen = set()
-        while True:
-            seen.add(node.href)
-            stop = None
-            nxt = node.next_href if isinstance(node.next_href, str) else None
-            if not node.readable:
-                stop = "unreadable"
-            elif nxt is None:
-                stop = "end"
-            elif nxt not in by_href:
-                stop = "gap"
-            elif nxt in seen:
-                stop = "cycle"
-            n = None if pd.isna(node.n_features) else int(node.n_features)
-            out.append((int(node.scan_id), len(out) + 1, int(node.fetch_id), node.href, n, bool(node.readable), stop))
-            if stop is not None:
-                break
-            node = by_href[nxt]
-    return pd.DataFrame(out, columns=["scan_id", "page_seq", "fetch_id", "request_href", "n_features",
-                                      "readable", "stop"])
-
-
-def follow_cursors(info: DataFrame, short_scan_pages: int = SHORT_SCAN_PAGES) -> DataFrame:
+def follow_cursors(info: DataFrame) -> DataFrame:
     """Page order of every scan, from its first request along next links.
 
     Page 1 is the scan's status-200 POST; page k+1 is the status-200 fetch of
@@ -114,35 +82,10 @@ def follow_cursors(info: DataFrame, short_scan_pages: int = SHORT_SCAN_PAGES) ->
     ('cycle').  Returns scan_id, page_seq, fetch_id, request_href, n_features,
     readable, stop (set on the last page only).
 
-    Scans with at most ``short_scan_pages`` distinct pages are walked one
-    group per scan (bounded work per group); longer scans are ranked by
-    pointer doubling, which spreads any single scan over the cluster.
-    """
-    from geosift import session as S
-
-    S.ship_package(info.sparkSession)
-    nodes = S.checkpoint(_nodes(info))
-    sizes = nodes.groupBy("scan_id").agg(F.count("*").alias("_n"))
-    longest = sizes.agg(F.max("_n")).collect()[0][0] or 0
-    short = nodes.join(sizes.where(F.col("_n") <= short_scan_pages), "scan_id", "left_semi")
-    walked = short.groupBy("scan_id").applyInPandas(_walk_scan, WALK_SCHEMA)
-    if longest <= short_scan_pages:
-        return walked
-    long_nodes = nodes.join(sizes.where(F.col("_n") > short_scan_pages), "scan_id", "left_semi")
-    return walked.unionByName(_follow_by_doubling(long_nodes))
-
-
-def _follow_by_doubling(nodes: DataFrame) -> DataFrame:
-    """Page order of every scan, from its first request along next links.
-
-    Page 1 is the scan's status-200 POST; page k+1 is the status-200 fetch of
-    the href named by page k's next link (the earliest such fetch, then the
-    smallest fetch_id).  The walk stops after a page without a next link
-    ('end'), before an href with no status-200 fetch ('gap'), after an
-    unreadable body ('unreadable'), or before an href already visited
-    ('cycle').  Returns scan_id, page_seq, fetch_id, request_href, n_features,
-    readable, stop (set on the last page only).
+    Pages are ranked by pointer doubling, which spreads a scan of any length
+    over the cluster.
     """
+    nodes = _nodes(info)
     targets = nodes.select("scan_id", F.col("href").alias("next_href"), F.lit(True).alias("_hit"))
     linked = (nodes.join(targets, ["scan_id", "next_href"], "left")
                    .select("scan_id", "href", "fetch_id", "method", "readable", "n_features", "next_href",

@@ -107,3 +107,30 @@ def test_topology_parts_from_arrow_round_trip(spark):
     parts = T.parts_from_arrow(tbl.column("g"))
     assert parts[1] is None
     assert parts[0][0][0] == 2 and len(parts[0][0][1]) == 2 and parts[2][0][0] == 0
+
+
+def test_wkt_spacing_numbers_and_brackets(spark):
+    same = ["POINT (0.5 1)", "\tpoint\n(\n.5   1. )\n", "POINT(+0.5 1)", "POINT (5e-1 1)"]
+    bad = ["POINT (0.5 1))", "POINT ((0.5 1)", "POINT 0.5 1", "POINT (0.5)"]
+    df = spark.createDataFrame([(t,) for t in same + bad], "t string")
+    boxes = [r.b for r in df.select(G.parse_wkt("t")["bbox"].alias("b")).collect()]
+    assert [tuple(b) for b in boxes[:4]] == [(0.5, 1.0, 0.5, 1.0)] * 4 and boxes[4:] == [None] * 4
+
+
+def test_geojson_must_be_json_and_nothing_else(spark):
+    good = '{"type":"Point","coordinates":[1,2]}'
+    line = '{"type":"LineString","coordinates":[[1,2],[3,4]]}'
+    bad = [good + " x", line + line, line + "," + line, line.replace('"', "'"), '{"type":"MultiPoint","coordinates":[[[1,2]]]}', ""]
+    df = spark.createDataFrame([(t,) for t in [good, line, *bad]], "t string")
+    kinds = [r.k for r in df.select(G.parse_geojson("t")["type"].alias("k")).collect()]
+    assert kinds == ["Point", "LineString"] + [None] * len(bad)
+
+
+def test_buffer_of_repeated_vertices_and_overlapping_parts():
+    square = lambda x: np.array([[x, 0.0], [x + 2, 0], [x + 2, 0], [x + 2, 2], [x, 2], [x, 0]])
+    assert math.isclose(BUF.buffer_area([(2, [square(0.0)]), (2, [square(1.0)])], 0.5), 6 + 5 + math.pi / 4, rel_tol=1e-5)
+    assert math.isclose(BUF.buffer_area([(1, [np.array([[1.0, 1], [1, 1]])])], 1.0), math.pi, rel_tol=1e-4)
+    turns = np.linspace(0, 2 * math.pi, 801)
+    ring = np.stack([np.cos(turns), np.sin(turns)], 1)
+    ring[-1] = ring[0]
+    assert math.isclose(BUF.buffer_area([(2, [ring])], 0.25), math.pi * 1.25**2, rel_tol=1e-4)

@@ -97,10 +97,6 @@ def test_long_scan_cycle_gap_and_repeats(spark):
     log = _log(spark, rows)
     info = pages.page_info(pages.distinct_fetches(log))
     walk = {(r.scan_id, r.page_seq): (r.fetch_id, r.stop) for r in pages.follow_cursors(info).collect()}
-    # the same walk through pointer doubling, which handles scans of any length
-    doubled = {(r.scan_id, r.page_seq): (r.fetch_id, r.stop)
-               for r in pages.follow_cursors(info, short_scan_pages=1).collect()}
-    assert doubled == walk
     assert len([k for k in walk if k[0] == 1]) == 40
     assert walk[(1, 40)] == (39, "end") and walk[(1, 17)] == (16, None)
     assert walk[(2, 3)] == (102, "cycle") and (2, 4) not in walk

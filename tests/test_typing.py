@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from geosift.functions import typing as TY
 
 CASES = [
-    ("42", "int", 42), ("42.0", "int", 42), ("42.7", "int", 43), ("2.5", "int", 3), ("-2.5", "int", -2),
-    ("3000000000", "int", None), ('"7"', "int", None), ("true", "int", None), ("[1]", "int", None),
-    ("null", "int", None), ("3.14159", "double", 3.14159), ("100", "double", 100.0),
-    ("1e300", "double", 1e300), ('"12.5"', "double", None), ('"test string"', "string", "test string"),
-    ("17", "string", "17"), ("12.5", "string", "12.5"), ('""', "string", ""), ("{}", "string", None),
-    ("true", "boolean", True), ("false", "boolean", False), ('"true"', "boolean", None), ("1", "boolean", None),
+    ("19", "int", 19), ("8.0", "int", 8), ("6.51", "int", 7), ("0.5", "int", 1), ("-0.5", "int", 0), ("-7.5", "int", -7),
+    ("2147483648", "int", None), ('"19"', "int", None), ("false", "int", None), ('{"a": 1}', "int", None),
+    ("null", "int", None), ("0.0625", "double", 0.0625), ("-4", "double", -4.0), ("2e-9", "double", 2e-9),
+    ('"0.5"', "double", None), ('"Zürich \\u00e9"', "string", "Zürich é"), ("-31", "string", "-31"),
+    ('" "', "string", " "), ("[]", "string", None), ("false", "boolean", False), ('"false"', "boolean", None),
+    ("0", "boolean", None),
 ]
 
 
@@ -31,15 +31,13 @@ def test_absent_key_is_null(spark):
 
 
 DATES = [
-    ("2024-01-15T10:30:00Z", dt.datetime(2024, 1, 15, 10, 30)),
-    ("2024-01-15T10:30:00.123456789Z", dt.datetime(2024, 1, 15, 10, 30, 0, 123456)),
-    ("2024-01-15T10:30:00-05:00", dt.datetime(2024, 1, 15, 15, 30)),
-    ("2024-01-15T10:30:00", dt.datetime(2024, 1, 15, 10, 30)),
-    ("2024-01-15T10:30", dt.datetime(2024, 1, 15, 10, 30)),
-    ("2024-01-15T10:30:00+01:00[Europe/Paris]", dt.datetime(2024, 1, 15, 9, 30)),
-    ("2024-01-15T10:30Z", dt.datetime(2024, 1, 15, 10, 30)),
-    ("2024-01-15T10:30+01:00", dt.datetime(2024, 1, 15, 9, 30)),
-    ("2024-01-15 10:30:00", None), ("2024-01-15", None), ("2024", None), ("junk", None),
+    ("2031-03-09T23:05:59Z", dt.datetime(2031, 3, 9, 23, 5, 59)),
+    ("2031-03-09T23:05:59.98765432Z", dt.datetime(2031, 3, 9, 23, 5, 59, 987654)),
+    ("2031-03-09T23:05+05:30", dt.datetime(2031, 3, 9, 17, 35)),
+    ("2031-03-09T23:05-03:00[America/Bahia]", dt.datetime(2031, 3, 10, 2, 5)),
+    ("2031-03-09T23:05", dt.datetime(2031, 3, 9, 23, 5)),
+    ("2031-03-09T23:05.5Z", None), ("2031-03-09T23:05Z\n", None), ("2031-03-09 23:05", None), ("2031-13-09T23:05", None),
+    ("", None),
 ]
 
 
