@@ -5,7 +5,9 @@ is cut where the smallest hash of a short substring within 200 bytes changes.
 Equal strings have equal smallest hashes, so they can only meet within pieces that
 share that hash.  Most pieces share it with none, or are copies as a whole; only
 the rest, found around the ends of repeated passages, are compared string by
-string, in a family of suffix arrays that grows as batches arrive.
+string, in a family of suffix arrays that grows as batches arrive.  Pieces around
+a passage so common that one task could not hold them are compared by counting a
+digest of each string, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -106,11 +108,12 @@ def pieces(text: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, ..
                np.isin(least[at], values[times > 1]))
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, gram: int = 64) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, gram: int = 64, task_strings: int = 400_000) -> DataFrame:
     """(row, spans) of every text that holds strings of ``length`` bytes found elsewhere too.
 
     ``docs`` has ``row``, a key that only rows with equal ids and texts share, and ``text``.  ``spans`` lists
-    (start, size) of runs of such strings' starts.
+    (start, size) of runs of such strings' starts.  A task compares about ``task_strings`` strings; groups of
+    pieces with more are split by string.
     """
     def cut(batches):
         for batch in batches:
@@ -163,9 +166,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = 64) -> DataFr
                 a - (np.cumsum(size) - size)[of]), pa.array(b - a)],
                 ["least", "content", "size", "skip", "run"])
 
-    tasks = int((parts.agg(F.sum("size")).first()[0] or 0) // 400_000 + 1)
-    partly = checkpoint(parts.repartition(tasks, "least").mapInArrow(
-        compare, "least long, content long, size long, skip long, run long"))
+    # One row for every ``task_strings`` strings at most, so this is small beside the texts.
+    crowded = checkpoint(parts.groupBy("least").agg(F.sum("size").alias("strings")).where(
+        F.col("strings") > task_strings).select("least"))
+    tasks = int((parts.agg(F.sum("size")).first()[0] or 0) // task_strings + 1)
+    partly = checkpoint(parts.join(F.broadcast(crowded), "least", "left_anti").repartition(tasks, "least").mapInArrow(
+        compare, "least long, content long, size long, skip long, run long").unionByName(
+        repeated_runs(parts.join(F.broadcast(crowded), "least", "left_semi"), length)))
     whole = contents.where("copies > 1").join(shared, "least", "left_anti").select(
         "least", "content", "size", F.lit(0).alias("skip"), F.col("size").alias("run"))
     found = checkpoint(whole.unionByName(partly))
@@ -173,6 +180,30 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = 64) -> DataFr
         F.struct((F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("size"))).alias("spans")))
 
 
+def repeated_runs(parts: DataFrame, length: int) -> DataFrame:
+    """Runs (least, content, size, skip, run) of repeated strings in pieces, found by counting the strings' digests."""
+    def digests(batches):
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            least, content, size, copies = (batch.column(i).to_numpy() for i in range(4))
+            strings = [xxh3_128_digest(text[i:i + length]) for text, n in zip(batch.column(4).to_pylist(), size.tolist())
+                       for i in range(n)]
+            skip = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.repeat(c, size)) for c in (least, content, size, copies)), pa.array(skip), pa.array(strings, pa.binary())],
+                ["least", "content", "size", "copies", "skip", "digest"])
+
+    piece = ["least", "content", "size"]
+    strings = checkpoint(parts.mapInArrow(
+        digests, "least long, content long, size long, copies long, skip long, digest binary"))
+    repeated = strings.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1")
+    starts = strings.join(repeated, "digest", "left_semi").groupBy(*piece).agg(F.sort_array(F.collect_list("skip")).alias("skips"))
+    # Starts in a row differ from their places in the list by the same number.
+    return starts.select(*piece, F.posexplode("skips").alias("nth", "skip")).groupBy(
+        *piece, (F.col("skip") - F.col("nth")).alias("gap")).agg(F.min("skip").alias("skip"), F.count("*").alias("run")).drop("gap")
+
+
 def slot(column: str = "row", slots: int = 1 << 20):
     return F.pmod(F.xxhash64(column), F.lit(slots)).alias("slot")
 
@@ -186,7 +217,8 @@ def among(docs: DataFrame, keys: DataFrame, inside: bool = True) -> DataFrame:
                      "left_semi" if inside else "left_anti")
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                    task_strings: int = 400_000) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) of every row: its text without strings that occur elsewhere too.
 
     Every byte covered by a string of ``length`` bytes that also starts at another place, in the same text or
@@ -195,7 +227,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     docs = docs.select(F.xxhash64("id", "text").alias("row"), "text", "id")
-    spans = repeated_spans(docs.select("row", "text"), length)
+    spans = repeated_spans(docs.select("row", "text"), length, task_strings=task_strings)
 
     def remove(batches):
         for batch in batches:

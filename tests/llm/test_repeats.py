@@ -39,6 +39,8 @@ def test_made_up_texts_match_brute_force(spark):
     texts += [texts[20], texts[20], texts[21]]
     docs = spark.createDataFrame([(i, t, 1, "r") for i, t in enumerate(texts)], "doc_id long, text string, size int, row string")
     assert Counter(found(without_repeats(docs))) == Counter(expected(texts, 200))
+    # Groups of pieces around the common lines are split by string.
+    assert Counter(found(without_repeats(docs, task_strings=500))) == Counter(expected(texts, 200))
     twice = docs.where("doc_id = 2 or doc_id = 30")
     both = [texts[2], texts[30]]
     assert Counter(found(without_repeats(twice.unionByName(twice)))) == Counter(expected(both * 2, 200))
