@@ -131,11 +131,6 @@ def _depth_parses(kind: Column, coords: Column, point_depth_one: bool) -> tuple:
     return d1, d2, d3, d4
 
 
-def _parts_from_coordinates(kind: Column, coords: Column, point_depth_one: bool) -> Column:
-    d1, d2, d3, d4 = _depth_parses(kind, coords, point_depth_one)
-    return _parts_from_depths(kind, d1, d2, d3, d4, point_depth_one)
-
-
 def _bbox(parts: Column) -> Column:
     pts = F.flatten(F.flatten(F.transform(parts, lambda p: p["rings"])))
     xs = F.transform(pts, lambda p: p["x"])
@@ -200,12 +195,30 @@ def _wkt_member(m: Column) -> Column:
                     m.rlike(r"^[A-Z]+\s+EMPTY$").alias("empty"))
 
 
+_NESTED = "array<struct<text: string, rise: int>>"
+
+
+def _wkt_members(body: Column) -> Column:
+    """The simple geometries in a collection's text, and by how many inner collections each one changes the depth."""
+    text = F.regexp_replace(F.regexp_replace(body, r" (?=\))", ""), "GEOMETRYCOLLECTION EMPTY", "POINT EMPTY")
+    count = lambda t, mark: F.length(t) - F.length(F.replace(t, F.lit(mark)))
+
+    def member(m):
+        inner = F.regexp_replace(m, r"^(?:GEOMETRYCOLLECTION ?\( ?)+", "")
+        opened = (count(m, "(") - count(inner, "(")).cast("int")
+        closed = (count(inner, ")") - count(inner, "(")).cast("int")
+        return F.struct(F.when(closed >= 0, F.substring(inner, F.lit(1), F.length(inner) - closed)).alias("text"),
+                        (opened - closed).alias("rise"))
+
+    return F.transform(F.split(text, r", ?(?=[A-Z])"), member).cast(_NESTED)
+
+
 def parse_wkt(wkt: Column | str) -> Column:
     """Geometry column from WKT text: the seven types, keywords in any case.
 
     Rings must be closed with at least four positions and lines need two.
-    Anything else gives null.  A collection's members are flattened into its
-    parts; collections nested inside collections are not read.
+    Anything else gives null.  A collection's members, those of collections
+    inside it included, are flattened into its parts.
     """
     wkt = F.col(wkt) if isinstance(wkt, str) else wkt
 
@@ -214,12 +227,18 @@ def parse_wkt(wkt: Column | str) -> Column:
         is_gc = kw == "GEOMETRYCOLLECTION"
         gc_body = F.regexp_extract(t, r"^GEOMETRYCOLLECTION\s*\((.*)\)$", 1)
         gc_empty = t.rlike(r"^GEOMETRYCOLLECTION\s+EMPTY$")
-        texts = (F.when(is_gc & gc_empty, F.array().cast("array<string>"))
-                  .when(is_gc, F.split(gc_body, r",\s*(?=[A-Z])"))
-                  .otherwise(F.array(t)))
-        members = F.transform(texts, lambda m: _wkt_member(F.trim(m)))
-        ok = ~is_gc | gc_empty | (F.length(gc_body) > 0)
-        return _assemble(_type_name(kw), _member_parts(members, point_depth_one=False), ok)
+        texts = (F.when(is_gc & gc_empty, F.array().cast(_NESTED))
+                  .when(is_gc, _wkt_members(gc_body))
+                  .otherwise(F.array(F.struct(t.alias("text"), F.lit(0).alias("rise")))))
+
+        def assemble(found):
+            members = F.transform(found, lambda m: _wkt_member(F.trim(m["text"])))
+            # Brackets of inner collections must open before they close.
+            depth = F.aggregate(found, F.lit(0), lambda d, m: F.when(d < 0, d).otherwise(d + m["rise"]))
+            ok = (~is_gc | gc_empty | (F.length(gc_body) > 0)) & (depth == 0)
+            return _assemble(_type_name(kw), _member_parts(members, point_depth_one=False), ok)
+
+        return _let(texts, assemble)
 
     return _let(_plain_wkt(wkt), body)
 

@@ -51,6 +51,14 @@ def polygon_edges(geom: Column) -> Column:
         F.transform(p["rings"], lambda r: ring_edges(merge_collinear(r))))))
 
 
+def path_segments(geom: Column) -> Column:
+    """Segments of all line parts, those without length included, so that every part has some."""
+    lines = F.filter(geom["parts"], lambda p: p["dim"] == 1)
+    return F.flatten(F.transform(lines, lambda p: F.zip_with(
+        F.slice(p["rings"][0], 1, F.size(p["rings"][0]) - 1), F.slice(p["rings"][0], 2, F.size(p["rings"][0]) - 1),
+        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")))))
+
+
 def line_edges(geom: Column) -> Column:
     """Segments of all line parts of a geometry."""
     lines = F.filter(geom["parts"], lambda p: p["dim"] == 1)

@@ -11,12 +11,14 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from geosift import session as S
 from geosift.functions import topology as T
+from geosift.functions.geometry import GEOMETRY
 
-RELATION_FIELDS = ["intersects", "contains", "within", "overlaps", "touches", "crosses",
-                   "covers", "covered_by", "interiors_meet"]
+PREDICATES = ["intersects", "contains", "within", "overlaps", "touches", "crosses"]
+RELATION_FIELDS = [*PREDICATES, "covers", "covered_by", "interiors_meet"]
 RELATION_TYPE = ("struct<" + ",".join(f"{n}:boolean" for n in RELATION_FIELDS) + ",boundary_dim:int>")
 
 
@@ -48,31 +50,62 @@ def relate_to(geom: Column, shape_parts: list) -> Column:
     return relate_constant(geom)
 
 
+def _relations(ga: pa.Array, gb: pa.Array) -> list[dict | None]:
+    """The named predicates of each pair of geometries; None where one is null."""
+    prepared = {}
+
+    def prepare(parts):
+        # Rows often share one side (a parent, a shape): prepare each distinct geometry once.
+        key = tuple((d, tuple(r.tobytes() for r in rings)) for d, rings in parts)
+        if key not in prepared:
+            prepared[key] = T.Prepared(parts)
+        return prepared[key]
+
+    out = []
+    for parts_a, parts_b in zip(T.parts_from_arrow(ga), T.parts_from_arrow(gb)):
+        if parts_a is None or parts_b is None:
+            out.append(None)
+            continue
+        a, b = prepare(parts_a), prepare(parts_b)
+        out.append(T.predicates(T.relate_prepared(a, b), a.dim, b.dim))
+    return out
+
+
 def relate_pair(a: Column, b: Column) -> Column:
     """Predicates between two geometry columns, row by row (a relative to b)."""
     S.ship_package()
 
     @F.arrow_udf(RELATION_TYPE)
     def relate_rows(ga: pa.Array, gb: pa.Array) -> pa.Array:
-        out = []
-        prepared = {}
+        return _to_arrow(_relations(ga, gb))
 
-        def prepare(parts):
-            # Rows often share one side (a parent, a shape): prepare each distinct geometry once.
-            key = tuple((d, tuple(r.tobytes() for r in rings)) for d, rings in parts)
-            if key not in prepared:
-                prepared[key] = T.Prepared(parts)
-            return prepared[key]
+    return relate_rows(a, b)
 
-        for pa_, pb_ in zip(T.parts_from_arrow(ga), T.parts_from_arrow(gb)):
-            if pa_ is None or pb_ is None:
-                out.append(None)
-                continue
-            a, b = prepare(pa_), prepare(pb_)
-            out.append(T.predicates(T.relate_prepared(a, b), a.dim, b.dim))
-        return _to_arrow(out)
 
-    return relate_rows(a, b)
+def predicate(name: str):
+    """A function of two geometry columns that gives one of PREDICATES, as a UDF to register for SQL."""
+    S.ship_package()
+
+    @F.arrow_udf("boolean")
+    def holds(ga: pa.Array, gb: pa.Array) -> pa.Array:
+        return pa.array([None if r is None else bool(r[name]) for r in _relations(ga, gb)], pa.bool_())
+
+    return holds
+
+
+def geometry_from_wkt():
+    """A function from WKT text to a geometry, as a UDF to register for SQL."""
+    S.ship_package()
+    returned = to_arrow_type(GEOMETRY)
+
+    @F.arrow_udf(GEOMETRY)
+    def read(texts: pa.Array) -> pa.Array:
+        from geosift.functions.wkt import read_wkt
+
+        known = {text: read_wkt(text) for text in set(texts.to_pylist())}
+        return pa.array([known[text] for text in texts.to_pylist()], returned)
+
+    return read
 
 
 def buffer_area(geom: Column, distance: float) -> Column:

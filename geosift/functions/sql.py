@@ -1,20 +1,35 @@
 """Spatial functions for Spark SQL.
 
-``register(spark)`` defines SQL functions over the geometry struct, written
-as SQL bodies (``CREATE TEMPORARY FUNCTION ... RETURN``) so they run as
-built-in expressions, not Python:
+``register(spark)`` defines them over the geometry struct.  Measures are SQL
+bodies (``CREATE TEMPORARY FUNCTION ... RETURN``), so they run as built-in
+expressions:
 
 * ``ST_Area(g)``: planar area, shells minus holes, 0 for points and lines;
 * ``ST_X(g)``, ``ST_Y(g)``: coordinates of a point geometry.
 
-The geometry column itself comes from ``geosift.functions.geometry``
-(``with_parsed_geometry``) before the view is registered.
+Constructors and exact predicates are Arrow UDFs:
+
+* ``ST_GeomFromWKT(text)``: a geometry, or NULL for unreadable text;
+* ``ST_Intersects``, ``ST_Contains``, ``ST_Within``, ``ST_Overlaps``,
+  ``ST_Touches``, ``ST_Crosses`` ``(a, b)``: the standard predicates of a
+  relative to b, NULL if either is.
+
+To filter one table, write the predicate in ``WHERE``.  To relate two tables,
+take candidates from ``geosift.operators.spatial_join.box_matches`` instead of
+joining on a predicate, which would compare every row with every other.
+
+The geometry column comes from ``ST_GeomFromWKT``, or from
+``geosift.functions.geometry`` (``with_parsed_geometry``).  The predicates need
+the latter stored, as ``geosift.operators.layers.materialize`` does: Spark would
+otherwise move the parser into their arguments, where it cannot run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from geosift.functions import spatial_udf
+
 GEOMETRY_SQL_TYPE = (
     "STRUCT<type: STRING, parts: ARRAY<STRUCT<dim: INT, rings: ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>>, "
     "bbox: STRUCT<xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE>>"
@@ -52,3 +67,6 @@ def register(spark: SparkSession) -> None:
     """Define the spatial SQL functions in this session."""
     for statement in (ST_AREA, ST_X, ST_Y):
         spark.sql(statement)
+    spark.udf.register("ST_GeomFromWKT", spatial_udf.geometry_from_wkt())
+    for predicate in spatial_udf.PREDICATES:
+        spark.udf.register(f"ST_{predicate.capitalize()}", spatial_udf.predicate(predicate))

@@ -13,10 +13,14 @@ then runs on candidate pairs only.
   cell that holds the lower-left corner of the two boxes' intersection, so a
   pair met in several cells is emitted once without a ``distinct``.
 
-A cell can be very hot (one busy area can hold a third of all points).  The
-small side is replicated over ``salt`` buckets and the large side spread by a
-hash of its id, so a hot cell is processed by ``salt`` tasks.  The polygon
-side is broadcast instead when its measured size is below a bound.
+* ``related_pairs`` joins any two feature tables.  Every box is kept in the few
+  cells that are about its own size, and looked for in those of the larger
+  boxes' sizes, so neither large nor small features are cut into many cells.
+
+A cell can be very hot (one busy area can hold a third of all points).  Rows are
+counted per cell first: a cell with many is split by a hash of their ids, and the
+rows of the other side are repeated for each share.  The polygon side is
+broadcast instead when its measured size is below a bound.
 """
 
 from __future__ import annotations
@@ -28,8 +32,9 @@ from pyspark.sql import functions as F
 
 from geosift import session as S
 from geosift.functions import pip
+from geosift.functions import spatial_udf as SU
 
-DEFAULT_SALT = 8
+SHARE_ROWS = 200_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -37,8 +42,7 @@ def cell_of(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("long")
 
 
-def choose_cell_size(polys: DataFrame, geom: str = "geometry", quantile: float = 0.5,
-                     lo: float = 2.0 ** -12, hi: float = 2.0 ** 4) -> float:
+def choose_cell_size(polys: DataFrame, geom: str = "geometry", quantile: float = 0.5) -> float:
     """A power-of-two cell size near the median box extent of the polygons (one small aggregate)."""
     b = F.col(f"{geom}.bbox")
     ext = F.greatest(b["xmax"] - b["xmin"], b["ymax"] - b["ymin"])
@@ -46,7 +50,7 @@ def choose_cell_size(polys: DataFrame, geom: str = "geometry", quantile: float =
     m = row["m"]
     if not m or m <= 0:
         return 2.0 ** -6
-    return float(min(hi, max(lo, 2.0 ** round(math.log2(m)))))
+    return 2.0 ** round(math.log2(m))
 
 
 def polygon_cells(polys: DataFrame, id_cols: list[str], cell: float, geom: str = "geometry") -> DataFrame:
@@ -69,20 +73,30 @@ def polygon_cells(polys: DataFrame, id_cols: list[str], cell: float, geom: str =
     return joined.groupBy(*id_cols, "cx", "cy").agg(F.collect_list("e").alias("edges"))
 
 
-def cell_join(points: DataFrame, point_id: str, cells: DataFrame, est_bytes: int, salt: int = DEFAULT_SALT,
+def cell_join(points: DataFrame, point_id: str, cells: DataFrame, est_bytes: int,
               broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join point rows to indexed cell rows on (cx, cy), safe for a hot cell.
 
     ``cells`` is the small side (an index built from polygons or segments).
     Below ``broadcast_bytes`` it is broadcast, so points are not shuffled at
-    all; above it, it is replicated over ``salt`` buckets and the points are
-    spread over them by a hash of their id.
+    all; above it, both sides are shuffled and hot cells are split.
     """
     if est_bytes <= broadcast_bytes:
         return points.join(F.broadcast(cells), ["cx", "cy"])
-    pts = points.withColumn("_salt", F.pmod(F.xxhash64(F.col(point_id)), F.lit(salt)))
-    salted = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-    return pts.join(salted, ["cx", "cy", "_salt"]).drop("_salt")
+    return split_join(points, point_id, cells, ["cx", "cy"])
+
+
+def split_join(many: DataFrame, many_id: str, few: DataFrame, keys: list[str], share_rows: int = SHARE_ROWS) -> DataFrame:
+    """Equi-join in which a key with over ``share_rows`` rows in ``many`` is split into shares of about that size.
+
+    The list of such keys is broadcast; it has at most one row for every ``share_rows`` rows.
+    """
+    hot = S.checkpoint(many.groupBy(*keys).count().where(F.col("count") > share_rows).select(
+        *keys, F.ceil(F.col("count") / share_rows).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+    many = many.join(F.broadcast(hot), keys, "left").withColumn("_share", F.pmod(F.xxhash64(many_id), shares))
+    few = few.join(F.broadcast(hot), keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return many.drop("_shares").join(few.drop("_shares"), [*keys, "_share"]).drop("_share")
 
 
 def _size_bytes(cells: DataFrame) -> int:
@@ -91,7 +105,7 @@ def _size_bytes(cells: DataFrame) -> int:
 
 
 def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_ids: list[str],
-                       cell: float, salt: int = DEFAULT_SALT, boundary: bool = True,
+                       cell: float, boundary: bool = True,
                        broadcast_bytes: int = BROADCAST_BYTES, keep: list[str] | None = None) -> DataFrame:
     """Pairs (point id, polygon ids..., location) where a point lies in a polygon.
 
@@ -104,7 +118,7 @@ def points_in_polygons(points: DataFrame, point_id: str, polys: DataFrame, poly_
     cells = S.checkpoint(polygon_cells(polys, poly_ids, cell))
     pts = points.select(point_id, *keep, "x", "y", cell_of(F.col("x"), cell).alias("cx"),
                         cell_of(F.col("y"), cell).alias("cy"))
-    cand = cell_join(pts, point_id, cells, _size_bytes(cells), salt, broadcast_bytes)
+    cand = cell_join(pts, point_id, cells, _size_bytes(cells), broadcast_bytes)
     loc = pip.location(F.col("edges"), F.col("x"), F.col("y"))
     inside = (loc != "exterior") if boundary else (loc == "interior")
     return cand.select(point_id, *keep, *poly_ids, loc.alias("location")).where(inside)
@@ -140,3 +154,71 @@ def box_pairs(left: DataFrame, right: DataFrame, cell: float, left_geom: str = "
     drop = ["cx", "cy", "_bx0", "_by0", "_bx1", "_by1", "_r__bx0", "_r__by0", "_r__bx1", "_r__by1"]
     out = out.drop(*drop)
     return out.select(*[F.col(c).alias(c[3:]) if c.startswith("_r_") else F.col(c) for c in out.columns])
+
+
+def box_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str, geom: str = "geometry",
+                ordered: bool = False) -> DataFrame:
+    """(left_id, right_id, left_geometry, right_geometry) of every pair of features whose boxes meet, stored.
+
+    Ids must be unique in their table and have different names; null, unreadable and empty geometries match
+    nothing.  ``ordered`` keeps only pairs whose left id is the smaller, for joining a table with itself.  Only
+    ids and boxes are shuffled to find the pairs.
+    """
+    a, b = (S.checkpoint(df.where(F.col(f"{geom}.bbox").isNotNull()).select(
+        F.col(key).alias(name), _level(F.col(f"{geom}.bbox")).alias("level"), F.col(f"{geom}.bbox").alias(f"{name}_box")))
+        for df, key, name in ((left, left_id, "_a"), (right, right_id, "_b")))
+    levels_a, levels_b = a.select("level").distinct(), b.select("level").distinct()
+    # A pair meets in cells of the larger box's size; of equal sizes, the left one is taken as the larger.
+    larger_left = split_join(_level_cells(b, "_b", levels_a, F.col("at") >= F.col("level")), "_b",
+                             _level_cells(a, "_a"), ["at", "cx", "cy"])
+    larger_right = split_join(_level_cells(a, "_a", levels_b, F.col("at") > F.col("level")), "_a",
+                              _level_cells(b, "_b"), ["at", "cx", "cy"])
+    p, q, size = F.col("_a_box"), F.col("_b_box"), F.pow(F.lit(2.0), "at")
+    # Boxes can share several cells: the one with the lower-left corner of what they share counts.
+    pairs = larger_left.unionByName(larger_right).where(
+        (p["xmin"] <= q["xmax"]) & (p["xmax"] >= q["xmin"]) & (p["ymin"] <= q["ymax"]) & (p["ymax"] >= q["ymin"]) &
+        (F.floor(F.greatest(p["xmin"], q["xmin"]) / size) == F.col("cx")) &
+        (F.floor(F.greatest(p["ymin"], q["ymin"]) / size) == F.col("cy")) &
+        (F.col("_a") < F.col("_b") if ordered else F.lit(True))).select("_a", "_b")
+    lefts = left.select(F.col(left_id).alias("_a"), F.col(geom).alias("left_geometry"))
+    rights = right.select(F.col(right_id).alias("_b"), F.col(geom).alias("right_geometry"))
+    return S.checkpoint(pairs.join(lefts, "_a").join(rights, "_b").select(
+        F.col("_a").alias(left_id), F.col("_b").alias(right_id), "left_geometry", "right_geometry"))
+
+
+def related_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str, geom: str = "geometry",
+                  ordered: bool = False) -> DataFrame:
+    """(left_id, right_id, relation) of every pair of features that share a point, whatever their types.
+
+    ``relation`` has the standard predicates of the left geometry relative to the right one.  Ids and ``ordered``
+    are as in ``box_matches``.
+    """
+    pairs = box_matches(left, right, left_id, right_id, geom, ordered)
+    relation = SU.relate_pair(F.col("left_geometry"), F.col("right_geometry"))
+    return pairs.select(left_id, right_id, relation.alias("relation")).where("relation.intersects")
+
+
+def spatial_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str, predicate: str = "intersects",
+                 geom: str = "geometry") -> DataFrame:
+    """(left_id, right_id) of the pairs for which ``predicate`` holds: intersects, contains, within, overlaps,
+    touches or crosses, of the left feature relative to the right one.  See ``related_pairs``."""
+    if predicate not in SU.PREDICATES:
+        raise ValueError(f"unknown predicate {predicate}")
+    return related_pairs(left, right, left_id, right_id, geom).where(F.col("relation")[predicate]).select(left_id, right_id)
+
+
+def _level(box: Column) -> Column:
+    """The power of two that a box's longer side does not exceed; points have the level of very small boxes."""
+    side = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
+    return F.when(side > 2.0 ** -20, F.ceil(F.log2(side))).otherwise(-20).cast("int")
+
+
+def _level_cells(boxes: DataFrame, name: str, levels: DataFrame | None = None, wanted: Column | None = None) -> DataFrame:
+    """Each box in the cells it meets, of its own level or of those ``levels`` that are ``wanted``."""
+    if levels is None:
+        boxes = boxes.withColumn("at", F.col("level"))
+    else:  # there are at most about 2000 levels, as many as exponents of a double
+        boxes = boxes.join(F.broadcast(levels.withColumnRenamed("level", "at")), wanted)
+    box, size = F.col(f"{name}_box"), F.pow(F.lit(2.0), "at")
+    cells = lambda low, high: F.explode(F.sequence(F.floor(box[low] / size), F.floor(box[high] / size)))
+    return boxes.withColumn("cx", cells("xmin", "xmax")).withColumn("cy", cells("ymin", "ymax")).drop("level")

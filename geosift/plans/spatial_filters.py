@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.functions import pip
+from geosift.functions import pip, sql
 from geosift.functions import spatial_udf as SU
 from geosift.operators import layers, shapes
+from geosift.operators import spatial_join as SJ
 from geosift.operators.filters import Contains
 from geosift.sources import tables
 
@@ -111,27 +112,12 @@ def spatial_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit.select("route_id", "kind")
 
 
-def shape_hit_counts(spark: SparkSession, tables_dir: str, broadcast_rows: int = 10000) -> DataFrame:
-    """Per query shape: current areas intersecting it, containing it and lying within it.
-
-    The shape table is small and of fixed size; it is broadcast after its row
-    count is checked, and the pair condition is a box overlap followed by the
-    exact test.  Above the bound the pairs come from a grid join.
-    """
-    from geosift.operators import spatial_join as SJ
-
-    areas = layers.usable(layers.materialize(_areas(spark, tables_dir))).select("area_id", F.col("geometry").alias("ag"))
-    shp = layers.with_geometry(tables.query_shapes(spark, tables_dir), "geom_wkt", name="sg") \
-        .select("shape_id", "label", "sg")
-    n_shapes = shp.count()
-    if n_shapes <= broadcast_rows:
-        a, s = F.col("ag.bbox"), F.col("sg.bbox")
-        pairs = areas.join(F.broadcast(shp), (a["xmin"] <= s["xmax"]) & (a["xmax"] >= s["xmin"]) &
-                           (a["ymin"] <= s["ymax"]) & (a["ymax"] >= s["ymin"]))
-    else:
-        cell = SJ.choose_cell_size(areas.withColumnRenamed("ag", "geometry"))
-        pairs = SJ.box_pairs(areas, shp, cell, "ag", "sg")
-    rel = pairs.withColumn("r", SU.relate_pair(F.col("ag"), F.col("sg")))
+def shape_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query shape: current areas intersecting it, containing it and lying within it."""
+    areas = layers.materialize(_areas(spark, tables_dir).select("area_id", "geometry"))
+    shp = layers.materialize(layers.with_geometry(tables.query_shapes(spark, tables_dir), "geom_wkt")
+                             .select("shape_id", "label", "geometry"))
+    rel = SJ.related_pairs(areas, shp, "area_id", "shape_id").withColumnRenamed("relation", "r")
     counts = rel.groupBy("shape_id").agg(
         F.count_if(F.col("r.intersects")).alias("n_intersects"),
         F.count_if(F.col("r.contains")).alias("n_contains"),
@@ -143,6 +129,26 @@ def shape_hit_counts(spark: SparkSession, tables_dir: str, broadcast_rows: int =
                        F.coalesce("n_within", zero).alias("n_within")))
 
 
+SHAPES_SQL = "SELECT shape_id, ST_GeomFromWKT(geom_wkt) AS geometry FROM query_shapes"
+SHAPE_RELATIONS_SQL = """
+SELECT shape_id, area_id,
+       ST_Contains(left_geometry, right_geometry) AS contains, ST_Within(left_geometry, right_geometry) AS within,
+       ST_Overlaps(left_geometry, right_geometry) AS overlaps, ST_Touches(left_geometry, right_geometry) AS touches,
+       ST_Crosses(left_geometry, right_geometry) AS crosses
+FROM areas_near_shapes WHERE ST_Intersects(left_geometry, right_geometry)
+"""
+
+
+def sql_shape_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every current area relates to each query shape it meets, told in SQL over a view of close pairs."""
+    sql.register(spark)
+    tables.query_shapes(spark, tables_dir).createOrReplaceTempView("query_shapes")
+    shp = layers.materialize(spark.sql(SHAPES_SQL))
+    areas = layers.materialize(_areas(spark, tables_dir).select("area_id", "geometry"))
+    SJ.box_matches(areas, shp, "area_id", "shape_id").createOrReplaceTempView("areas_near_shapes")
+    return spark.sql(SHAPE_RELATIONS_SQL)
+
+
 def window_filtered_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """admin-units features intersecting the 'offset window': box sent to the source, exact test re-applied."""
     from geosift.sources import collections
