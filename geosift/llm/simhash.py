@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.llm.common import SPACES, components, table, utf8
+from geosift.llm.common import SPACES, table, utf8
+from geosift.operators.components import components
 from geosift.session import checkpoint
 
 _SPACES = re.compile(SPACES.encode())
