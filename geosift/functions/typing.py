@@ -62,10 +62,11 @@ def as_double(value: Column) -> Column:
     return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: Column, source: Column | None = None) -> Column:
+    """Text of a string or number; ``source`` is the value as written, since a variant has only the number's value."""
     k = kind(value)
     return (F.when(k == "string", F.try_variant_get(value, "$", "string"))
-             .when(k == "number", F.to_json(value)))
+             .when(k == "number", F.to_json(value) if source is None else source))
 
 
 def as_boolean(value: Column) -> Column:
@@ -92,10 +93,12 @@ def as_timestamp(value: Column) -> Column:
     return F.when(kind(value) == "string", parse_datetime(F.try_variant_get(value, "$", "string")))
 
 
-def typed(value: Column, table_type_name: str) -> Column:
-    """Apply the rule of one table type to a variant value."""
-    rule = {"int": as_integer, "double": as_double, "string": as_string,
-            "boolean": as_boolean, "timestamp": as_timestamp}[table_type_name]
+def typed(value: Column, table_type_name: str, source: Column | None = None) -> Column:
+    """Apply the rule of one table type to a variant value; ``source`` is as in ``as_string``."""
+    if table_type_name == "string":
+        return as_string(value, source)
+    rule = {"int": as_integer, "double": as_double, "boolean": as_boolean,
+            "timestamp": as_timestamp}[table_type_name]
     return rule(value)
 
 
@@ -103,3 +106,8 @@ def property_value(props: Column, name: str) -> Column:
     """The variant value of one key of a variant object; SQL null when the key is absent."""
     escaped = name.replace("'", "\\'")
     return F.variant_get(props, f"$['{escaped}']", "variant")
+
+
+def property_source(properties_json: Column | str, name: Column | str) -> Column:
+    """The value of one key of a JSON object as it is written there (strings without their quotes)."""
+    return F.try_element_at(F.from_json(properties_json, "map<string,string>"), F.lit(name) if isinstance(name, str) else name)

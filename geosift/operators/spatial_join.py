@@ -9,13 +9,12 @@ then runs on candidate pairs only.
   cell's grid row and reach the cell or beyond it to the right: that is all a
   ray cast from a point of the cell towards +x can meet.  The exact test is a
   built-in ``aggregate`` over that short list, so no Python runs.
-* Box joins (polygon pairs, lines against polygons) keep a pair only in the
-  cell that holds the lower-left corner of the two boxes' intersection, so a
-  pair met in several cells is emitted once without a ``distinct``.
 
-* ``related_pairs`` joins any two feature tables.  Every box is kept in the few
-  cells that are about its own size, and looked for in those of the larger
-  boxes' sizes, so neither large nor small features are cut into many cells.
+* ``box_matches`` and ``related_pairs`` join any two feature tables.  Every box is
+  kept in the few cells that are about its own size, and looked for in those of
+  the larger boxes' sizes, so no feature is cut into many cells.  A pair counts
+  only in the cell that holds the lower-left corner of the boxes' intersection, so
+  one met in several cells is emitted once without a ``distinct``.
 
 A cell can be very hot (one busy area can hold a third of all points).  Rows are
 counted per cell first: a cell with many is split by a hash of their ids, and the
@@ -134,28 +133,6 @@ def box_cells(df: DataFrame, cell: float, geom: str = "geometry", grow: float =
               .withColumn("cy", F.explode(F.sequence(cell_of(F.col("_by0"), cell), cell_of(F.col("_by1"), cell)))))
 
 
-def box_pairs(left: DataFrame, right: DataFrame, cell: float, left_geom: str = "geometry",
-              right_geom: str = "geometry", grow: float = 0.0) -> DataFrame:
-    """Pairs whose (grown) bounding boxes meet, each pair once (reference-point rule).
-
-    Both inputs must carry their geometry column under distinct names.
-    """
-    lc = box_cells(left, cell, left_geom, grow)
-    rc = box_cells(right, cell, right_geom, 0.0)
-    rcols = [c for c in rc.columns if c not in ("cx", "cy")]
-    rc = rc.select("cx", "cy", *[F.col(c).alias(f"_r_{c}") for c in rcols])
-    j = lc.join(rc, ["cx", "cy"])
-    overlap = ((F.col("_bx0") <= F.col("_r__bx1")) & (F.col("_bx1") >= F.col("_r__bx0")) &
-               (F.col("_by0") <= F.col("_r__by1")) & (F.col("_by1") >= F.col("_r__by0")))
-    ref_x = F.greatest(F.col("_bx0"), F.col("_r__bx0"))
-    ref_y = F.greatest(F.col("_by0"), F.col("_r__by0"))
-    owner = (cell_of(ref_x, cell) == F.col("cx")) & (cell_of(ref_y, cell) == F.col("cy"))
-    out = j.where(overlap & owner)
-    drop = ["cx", "cy", "_bx0", "_by0", "_bx1", "_by1", "_r__bx0", "_r__by0", "_r__bx1", "_r__by1"]
-    out = out.drop(*drop)
-    return out.select(*[F.col(c).alias(c[3:]) if c.startswith("_r_") else F.col(c) for c in out.columns])
-
-
 def box_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str, geom: str = "geometry",
                 ordered: bool = False) -> DataFrame:
     """(left_id, right_id, left_geometry, right_geometry) of every pair of features whose boxes meet, stored.

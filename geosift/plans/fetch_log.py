@@ -143,7 +143,7 @@ def property_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = pages.explode_features(log.where(F.col("status") == 200))
     props = F.try_variant_get(pages.properties_variant("properties_json"), "$", "map<string,variant>")
     kv = feats.select("fetch_id", "feature_seq", "dataset_id", "collection_id",
-                      F.explode(props).alias("property", "value"))
+                      "properties_json", F.explode(props).alias("property", "value"))
     return kv.join(F.broadcast(_declared(docs)), ["dataset_id", "collection_id", "property"], "left")
 
 
@@ -168,7 +168,8 @@ def type_double_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def type_string_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw value of properties declared string (not date-time), typed as text."""
     v = _typed_values(spark, tables_dir, "string")
-    return v.select("fetch_id", "feature_seq", "property", TY.as_string(F.col("value")).alias("value"))
+    return v.select("fetch_id", "feature_seq", "property", TY.as_string(
+        F.col("value"), TY.property_source("properties_json", F.col("property"))).alias("value"))
 
 
 def type_boolean_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def align_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     scoped = log.where((F.col("dataset_id") == "poi-registry") & (F.col("collection_id") == "poi"))
     feats = pages.explode_features(scoped)
     props = pages.properties_variant("properties_json")
-    cols = [TY.typed(TY.property_value(props, name), t).alias(name) for name, t in schema.columns]
+    cols = [TY.typed(TY.property_value(props, name), t, TY.property_source("properties_json", name)).alias(name) for name, t in schema.columns]
     return feats.select("fetch_id", "feature_seq", *cols)
 
 

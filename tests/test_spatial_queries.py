@@ -20,15 +20,11 @@ def _shape(spark, d, label):
 
 def _usable(jts, wkt):
     g = jts.read(wkt)
-    if g is None or g.isEmpty() or not _closed_rings(wkt):
+    if g is None or g.isEmpty():
         return None
     return g
 
 
-def _closed_rings(wkt):
-    return True
-
-
 def _number(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
