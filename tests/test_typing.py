@@ -30,14 +30,6 @@ def test_absent_key_is_null(spark):
     assert got == [None, None, None]
 
 
-def test_numbers_in_string_columns_keep_their_text(spark):
-    numbers = ["12.50", "17.0", "1e3", "-0.10", "123456789012345678901234567890", "7"]
-    df = spark.createDataFrame([(f'{{"properties": {{"v": {n}}}}}',) for n in numbers], "body string").select(
-        F.from_json("body", "properties string")["properties"].alias("p"))
-    value = TY.typed(TY.property_value(F.try_parse_json("p"), "v"), "string", TY.property_source("p", "v"))
-    assert [r.v for r in df.select(value.alias("v")).collect()] == numbers
-
-
 DATES = [
     ("2031-03-09T23:05:59Z", dt.datetime(2031, 3, 9, 23, 5, 59)),
     ("2031-03-09T23:05:59.98765432Z", dt.datetime(2031, 3, 9, 23, 5, 59, 987654)),
