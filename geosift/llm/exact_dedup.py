@@ -54,10 +54,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that repeat another row's text; all its columns stay."""
-    dropped = checkpoint(duplicate_groups(docs, id_col, text_col).where("not kept").select(
-        F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` without the rows that repeat another row's text; all its columns stay.
+
+    A row is known by its id and its text: ids may be null or repeat, and other texts under the same id stay.
+    """
+    dropped = checkpoint(duplicate_groups(docs, id_col, text_col, extra={"_dropped_text": F.sha2("_text", 256)}).where(
+        "not kept").select(F.col(id_col).alias("_dropped"), "_dropped_text"))
+    hashed = docs.select("*", F.sha2(normalised(text_col), 256).alias("_text_hash"))
+    return hashed.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")) & (F.col("_text_hash") == F.col("_dropped_text")),
+                       "left_anti").drop("_text_hash")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ FIELDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_byt
 
 
 def revisits(headers: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """(page_id, refers_to) of the records whose payload another record holds.
+    """(page_id, payload_digest, refers_to) of the records whose payload another record holds.
 
     ``headers`` has page_id, payload_bytes and payload_digest.  Of equal payloads of at least ``min_bytes``
     the record with the largest id stays a response.  Records without an id are never revisits or responses
@@ -37,7 +37,8 @@ def revisits(headers: DataFrame, min_bytes: int = 1000) -> DataFrame:
     headers = headers.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull())
     originals = checkpoint(headers.groupBy("payload_digest").agg(
         F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    return headers.join(originals, "payload_digest").where("page_id != refers_to").select("page_id", "refers_to")
+    return headers.join(originals, "payload_digest").where("page_id != refers_to").select(
+        "page_id", "payload_digest", "refers_to")
 
 
 def record(fields: dict[str, Column | str], block: Column) -> Column:
@@ -55,13 +56,13 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 1000
     A response holds an HTTP header and the payload; a revisit only the HTTP header of the full payload and
     the id of the response.  Null payloads are empty, a null URL leaves its field out, and white space or
     control characters in a URL are written as %20.  Rows that repeat an id and a payload count as one record's
-    copies: all are responses if the id is the largest.
+    copies: all are responses if the id is the largest.  Other payloads under the same id are records of their own.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload")).withColumns({
         "payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1(F.col("payload").cast("binary"))})
     repeats = checkpoint(revisits(checkpoint(rows.drop("payload", "url")), min_bytes).distinct())
-    rows = rows.join(repeats, "page_id", "left")
+    rows = rows.join(repeats, ["page_id", "payload_digest"], "left")
     repeat = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(END))

@@ -30,10 +30,17 @@ def test_null_ids_lose_and_empty_tables_stay_empty(spark):
     rows = [(None, "a", "", ""), (4, "a", "", ""), (None, "b", "", "")]
     kept = without_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "keep_id", "_text"]
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == [(4, "a"), (None, "b")]
     assert duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     assert duplicate_groups(spark.createDataFrame(rows, SCHEMA)).where("kept").count() == 2
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    rows = [(1, "a", "", ""), (2, "a", "", ""), (2, "b", "", ""), (3, "b ", "", ""), (3, "c", "", "")]
+    kept = without_duplicates(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, "a"), (2, "b"), (3, "b "), (3, "c")]
+
+
 def test_documents_match_plain_grouping(spark, tables_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").collect()]
     out = {r[0]: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_duplicates(spark, tables_dir).collect()}

@@ -44,6 +44,15 @@ def test_empty_table_and_null_ids(spark):
         assert len(out) == n and all(r.record_type == "response" and r.page_id is None for r in out)
 
 
+def test_every_payload_under_a_repeated_id_is_written(spark):
+    a, b = "a" * 2000, "b" * 2000
+    df = spark.createDataFrame([(1, "u", a), (5, "u", a), (5, "u", b), (9, "u", b)], "page_id long, url string, html string")
+    path = job_dir(spark, "test-archives")
+    write_archives(df, path, "2025-01-01T00:00:00Z")
+    out = {(r.page_id, r.payload, r.refers_to) for r in read_archives(spark, path).collect()}
+    assert out == {(1, None, 5), (5, a, None), (5, None, 9), (9, b, None)}
+
+
 def test_pages_match_plain_grouping(spark, tables_dir_small):
     rows = list(map(tuple, spark.read.parquet(f"{tables_dir_small}/pages.parquet").select("page_id", "url", "html").collect()))
     assert found(archived_pages(spark, tables_dir_small)) == expected(rows)
