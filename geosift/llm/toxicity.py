@@ -3,12 +3,16 @@
 Labels say only that a document is toxic, not where.  So a document counts as
 toxic if any of its sentences is (noisy-or: 1 minus the product of the sentences'
 chances of being harmless), and the sentence model is trained through that
-formula.  What the model learns about sentences then shows which ones offend.
+formula.  Two corrections keep long texts from becoming toxic by their length: the
+chance that no word explains counts once a document, not once a sentence, and weak
+signs count by how dense they are.  What the model learns about sentences then
+shows which ones offend.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import chain
 from zlib import crc32
 
@@ -71,11 +75,24 @@ def sentence_logits(text: str, scores: WordScores, bias: float) -> tuple[list[tu
     return [span for span, _ in found], bias + np.array([sum(map(scores.__getitem__, words)) for _, words in found])
 
 
-def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int = 5, min_excess: float = 4.0,
+def harm(z: np.ndarray, bias: float, sentences: np.ndarray | int, usual: int = 100,
+         strong: float = 0.7) -> tuple[np.ndarray, np.ndarray]:
+    """What sentences of log-odds ``z`` add to -log(1 - P(toxic)) of their document, and the share of it that counts.
+
+    At ``bias`` or below it is nothing.  A sentence whose chance reaches ``strong`` counts in full; the others count
+    as much together as in a text of ``usual`` sentences if their document has more (``sentences``).
+    """
+    found = np.maximum(np.logaddexp(0, z) - np.logaddexp(0, bias), 0)
+    share = np.where(found >= -np.log(1 - strong), 1.0, np.minimum(1, usual / np.maximum(sentences, 1)))
+    return found * share, share * (z >= bias)
+
+
+def train(texts: Iterable[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int = 5, min_excess: float = 4.0,
           epochs: int = 40, batch: int = 256, rate: float = 0.3, seed: int = 0) -> tuple[dict[int, float], float]:
     """Feature weights and bias of the sentence model, fitted to document labels by AdaGrad.
 
-    ``weight`` is each document's weight in the loss.  Only features in at least ``min_docs`` documents, more of
+    ``texts`` is gone through twice, and one text at a time is held.  ``weight`` is each document's weight in the
+    loss.  Only features in at least ``min_docs`` documents, more of
     them toxic than chance allows by ``min_excess`` standard deviations, take part: otherwise the model learns
     the training documents by their rare words.
     """
@@ -87,11 +104,12 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int
     telling = np.flatnonzero((n >= min_docs) & (docs_with[1] - n * share > min_excess * np.sqrt(n * share * (1 - share))))
     index = {f: i for i, f in enumerate(telling.tolist())}
     known = WordFeatures(index)
-    docs = []  # of each: the features of all its sentences, the sentence of each feature, the number of sentences
+    docs = []  # of each: features by sentence, their sentences (those without any left out), how many, and how many in all
     for text in texts:
-        rows = [[i for w in words for i in known[w]] for s in SENTENCE.findall(text.lower()) if (words := set(WORD.findall(s)))]
+        rows = [[i for w in words for i in known[w]] for s in SENTENCE.finditer(text.lower()) if (words := set(WORD.findall(s[0])))]
+        n, rows = len(rows), [r for r in rows if r]
         docs.append((np.array(list(chain.from_iterable(rows)), np.int32),
-                     np.repeat(np.arange(len(rows)), [len(r) for r in rows]), len(rows)))
+                     np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), len(rows), n))
     w, squares, bias, bias_square = np.zeros(len(index)), np.full(len(index), 1e-3), -5.0, 1e-3
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
@@ -104,23 +122,37 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, min_docs: int
             at_sentence = np.concatenate([docs[d][1] + f for d, f in zip(chosen, first)]).astype(np.int64)
             doc_of = np.repeat(np.arange(len(chosen)), sizes)
             z = bias + np.bincount(at_sentence, w[at_feature], len(doc_of))
-            harm = np.bincount(doc_of, np.logaddexp(0, z), len(chosen))  # -log(1 - P(toxic))
-            pull = np.where(toxic[chosen], -1 / np.expm1(np.clip(harm, 1e-6, 50)), 1.0) * weight[chosen]
-            slope = pull[doc_of] / (1 + np.exp(-z)) / len(chosen)
+            added, share = harm(z, bias, np.array([docs[d][3] for d in chosen])[doc_of])
+            total = np.logaddexp(0, bias) + np.bincount(doc_of, added, len(chosen))  # -log(1 - P(toxic))
+            pull = np.where(toxic[chosen], -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) * weight[chosen]
+            pull /= len(chosen)
+            base, felt = 1 / (1 + np.exp(-bias)), pull[doc_of] * share
+            slope = felt / (1 + np.exp(-z))
+            bias_slope = base * pull.sum() + (slope - base * felt).sum()
             g = np.bincount(at_feature, slope[at_sentence], len(w))
             squares += g * g
             w -= rate * g / np.sqrt(squares)
-            bias_square += slope.sum() ** 2
-            bias -= rate * slope.sum() / np.sqrt(bias_square)
+            bias_square += bias_slope ** 2
+            bias -= rate * bias_slope / np.sqrt(bias_square)
     return {f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-4}, float(bias)
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: int = 50_000, id_col: str = "doc_id",
-        text_col: str = "text", label_col: str = "toxic") -> tuple[dict[int, float], float]:
+class Texts:
+    """The texts of a table in a fixed order, read anew each time, with one partition of them in memory."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def __iter__(self):
+        return (r[0] for r in self.rows.toLocalIterator())
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic") -> tuple[dict[int, float], float]:
     """Train the sentence model on labelled documents: feature weights and bias.
 
-    The training sample has up to ``per_label`` toxic and as many harmless documents, chosen by a hash of their
-    ids, with texts of up to ``max_chars`` characters; weights in the loss restore how common each label is.
+    The training sample has up to ``per_label`` toxic and as many harmless documents of any length, chosen by a
+    hash of their ids; weights in the loss restore how common each label is.
     Rows with a null label or id are not labelled.  Without toxic or harmless examples every score is near 0.
     """
     labels = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).where(
@@ -128,13 +160,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: in
     common = {r["_toxic"]: r["count"] for r in labels.groupBy("_toxic").count().collect()}
     chosen = labels.where("_toxic = 1").orderBy(F.xxhash64("_id"), "_id").limit(per_label).unionByName(
         labels.where("_toxic = 0").orderBy(F.xxhash64("_id"), "_id").limit(per_label))
-    sample = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text")).where(
-        F.length("_text") <= max_chars).join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select(
-        "_id", "_text", "_toxic").toPandas().sort_values("_id")
-    toxic = sample["_toxic"].to_numpy() == 1
+    sample = checkpoint(docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text")).join(
+        F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_text", "_toxic")).orderBy("_id", "_toxic", "_text")
+    toxic = sample.select("_toxic").toPandas()["_toxic"].to_numpy() == 1
     share = np.array([common.get(0, 0), common.get(1, 0)]) / max(1, sum(common.values()))
     seen = np.array([(~toxic).sum(), toxic.sum()]) / max(1, len(toxic))
-    return train(sample["_text"].tolist(), toxic, (share / np.maximum(seen, 1e-9))[toxic.astype(int)])
+    return train(Texts(sample.select("_text")), toxic, (share / np.maximum(seen, 1e-9))[toxic.astype(int)])
 
 
 def score(docs: DataFrame, weights: dict[int, float], bias: float, threshold: float = 0.5, id_col: str = "doc_id",
@@ -151,7 +182,8 @@ def score(docs: DataFrame, weights: dict[int, float], bias: float, threshold: fl
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 spans, z = sentence_logits(text or "", scores, bias)
                 toxic = 1 / (1 + np.exp(-z))
-                rows.append({"id": doc_id, "score": float(-np.expm1(-np.logaddexp(0, z).sum())), "offending": [
+                total = np.logaddexp(0, bias) + harm(z, bias, len(z))[0].sum() if spans else 0.0
+                rows.append({"id": doc_id, "score": float(-np.expm1(-total)), "offending": [
                     {"start": spans[i][0], "end": spans[i][1], "score": toxic[i]} for i in np.flatnonzero(toxic >= threshold)]})
             yield pa.RecordBatch.from_pylist(rows, OUTPUT)
 

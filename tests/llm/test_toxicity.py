@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 
-from geosift.llm.toxicity import WordScores, fit, score, sentence_logits, toxic_documents, train, without_toxic
+from geosift.llm.toxicity import WordScores, features, fit, score, sentence_logits, toxic_documents, train, without_toxic
 
 
 def ranking_quality(scores, toxic):
@@ -38,6 +38,24 @@ def test_finds_the_offending_sentence(spark):
     assert [rows[0][1][s.start:s.end] for s in out[1].offending] == [" You GROBIAN you"]
     assert out[1].score > 0.7 and out[None].score > 0.7 and out[2].score < 0.3
     assert out[3].score == out[4].score == 0 and out[5].offending == []
+    assert out[5].score < 0.7
+
+
+def test_length_alone_is_not_toxic(spark):
+    # Made up for the test: "dull" is a weak sign, "grobian" a strong one.
+    weights = {features("dull")[0]: 1.0, features("grobian")[0]: 9.0}
+    clean = "Fine words here. A dull day. " * 50_000
+    docs = spark.createDataFrame([(1, clean), (2, clean + "You grobian."), (3, "Fine words here.")], "doc_id long, text string")
+    out = {r.doc_id: r.score for r in score(docs, weights, -5.0).collect()}
+    assert out[1] < 0.7 < out[2] and out[3] < 0.01
+
+
+def test_long_labelled_texts_take_part_in_training(spark):
+    # Made up for the test: "grobian" is the only word that toxic documents share.
+    filler = "The sun shines over the hill. " * 2000
+    docs = spark.createDataFrame([(i, filler + ("You grobian!" if i % 2 else "Bye.")) for i in range(60)], "doc_id long, text string")
+    weights, bias = fit(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic"))
+    assert sentence_logits("You grobian", WordScores(weights), bias)[1][0] > 1
 
 
 def test_without_labels_nothing_is_toxic(spark):
