@@ -1,8 +1,8 @@
 """Main text of web pages, by removing what a site repeats around it.
 
-Every element outside the article is hashed with all it holds.  A subtree that
-recurs on many pages of one host is part of the site's template, and is deleted
-from those pages.  Elements whose tag or class name says that they are not main
+Every element around the article, and every box in it, is hashed with all it holds.
+A subtree that recurs on many pages of one host is part of the site's template, and
+is deleted from those pages.  Elements whose tag or class name says that they are not main
 text (menus, adverts, forms, comments) go as well, so that the few pages of a
 small site, whose templates cannot be counted, come out clean too.
 """
@@ -34,6 +34,8 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote div dl fieldset f
 SIBLINGS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
             "td": ("td", "th", "p"), "th": ("td", "th", "p")}
 CONTENT = frozenset(["article", "main"])
+#: Elements that can hold a notice or an advert inside an article; a paragraph that recurs there is the article's own.
+BOXES = frozenset("div section aside table ul ol dl figure fieldset center".split())
 #: Elements that never hold main text, and words of a class, id or role that say so.
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu button head".split())
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
@@ -43,23 +45,27 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb
 
 class Open:
     """An element that has not ended yet."""
-    __slots__ = ("tag", "name", "first", "inside", "aside", "held")
+    __slots__ = ("tag", "name", "first", "inside", "aside", "wrapper", "held")
 
-    def __init__(self, tag: str, name: str, first: int, inside: bool, aside: bool):
-        self.tag, self.name, self.first, self.inside, self.aside, self.held = tag, name, first, inside, aside, False
+    def __init__(self, tag: str, name: str, first: int, inside: bool, aside: bool, wrapper: bool):
+        self.tag, self.name, self.first, self.inside, self.aside = tag, name, first, inside, aside
+        self.wrapper, self.held = wrapper, False
 
 
-def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The blocks of text of a page, and (hash, first block, end) of each element outside the article that holds any.
+def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
+    """The blocks of text of a page, and (hash, first block, end, inside) of each element that may be template.
 
     Blocks inside elements that are aside by their tag or class name are left out of the text: they are empty.
-    An element is outside the article if it is neither in an ``article`` or ``main`` nor holds one, or an ``h1``.
+    A class name, or a form, does not put aside what holds the main text: the longest ``article``, or else
+    ``main``, or else an ``h1``.  No element that holds an ``article``, ``main`` or ``h1`` is template, and of
+    those ``inside`` an ``article`` or ``main`` only boxes can be.
     """
     blocks: list[str] = []
-    asides: list[tuple[int, int]] = []
-    subtrees: list[tuple[int, int, int]] = []
+    asides: list[tuple[int, int, bool]] = []
+    subtrees: list[tuple[int, int, int, bool]] = []
+    cores: dict[str, list[tuple[int, int]]] = {"article": [], "main": [], "h1": []}
     parts: list[str] = []
-    stack = [Open("", "", 0, False, False)]
+    stack = [Open("", "", 0, False, False, False)]
 
     def flush() -> None:
         if parts:
@@ -72,12 +78,14 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         if e.tag in INLINE:
             return
         flush()
-        if e.aside and not stack[-1].aside:
-            asides.append((e.first, len(blocks)))
-        if e.held or e.tag in CONTENT or e.tag == "h1":
+        if e.aside:
+            asides.append((e.first, len(blocks), e.wrapper))
+        if e.tag in cores and len(blocks) > e.first:
+            cores[e.tag].append((e.first, len(blocks)))
+        if e.held or e.tag in cores:
             stack[-1].held = True
-        elif not e.inside and len(blocks) > e.first:
-            subtrees.append((hash_of(e.tag, e.name, blocks[e.first:]), e.first, len(blocks)))
+        elif (not e.inside or e.tag in BOXES) and len(blocks) > e.first:
+            subtrees.append((hash_of(e.tag, e.name, blocks[e.first:]), e.first, len(blocks), e.inside))
 
     def block() -> int:
         return next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in INLINE)
@@ -103,13 +111,16 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             if tag not in VOID:
                 inside = stack[-1].inside or tag in CONTENT
                 name = " ".join(x.strip("\"'") for x in NAMES.findall(m["attributes"])).lower() if m["attributes"] else ""
-                aside = stack[-1].aside or tag in ASIDE_TAGS or (tag == "header" and not inside) or (
+                by_tag = tag in ASIDE_TAGS or (tag == "header" and not inside)
+                aside = by_tag or (
                     name != "" and tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", name)))
-                stack.append(Open(tag, name, len(blocks), inside, aside))
+                stack.append(Open(tag, name, len(blocks), inside, aside, not by_tag or tag == "form"))
     while len(stack) > 1:
         close()
     flush()
-    for a, b in asides:
+    size = lambda core: sum(map(len, blocks[core[0]:core[1]]))
+    core = [max(cores["article"], key=size)] if cores["article"] else cores["main"] or cores["h1"]
+    for a, b, _ in [x for x in asides if not (x[2] and any(x[0] <= c and d <= x[1] for c, d in core))]:
         blocks[a:b] = [""] * (b - a)
     return blocks, subtrees
 
@@ -122,11 +133,18 @@ def hash_of(tag: str, name: str, blocks: list[str]) -> int:
 
 
 def main_text(html: str, template: set[int]) -> str:
-    """The text of a page without its template: subtrees whose hash is in ``template``."""
+    """The text of a page without its template: subtrees whose hash is in ``template``.
+
+    Where they make up most of an article, other pages are copies of this one, and the article stays whole.
+    """
     blocks, subtrees = read_page(html)
-    for found, a, b in subtrees if template else ():
-        if found in template:
-            blocks[a:b] = [""] * (b - a)
+    found = [s for s in subtrees if s[0] in template] if template else []
+    for inside in (False, True):
+        places = {i for _, a, b, within in found if within == inside for i in range(a, b)}
+        if inside and 2 * sum(len(blocks[i]) for i in places) > sum(map(len, blocks)):
+            break
+        for i in places:
+            blocks[i] = ""
     return "\n".join(filter(None, blocks))
 
 

@@ -16,6 +16,22 @@ def test_blocks_references_and_unclosed_tags():
     assert main_text("<div>" * 5000 + "deep", set()) == "deep"
 
 
+def test_names_do_not_put_the_article_aside():
+    article = "<main><article><p>Long story of the day.</p><div class='share'>Tweet</div></article></main>"
+    related = "<div class='related'><article>Other</article></div>"
+    for page in (f"<div class='content-sidebar-wrap'>{article}{related}</div>", f"<form>{article}<nav>x</nav></form>",
+                 article.replace("<main>", "<main class='has-sidebar'>"), "<div class='social'><h1>Long story of the day.</h1></div>"):
+        assert main_text(page, set()) == "Long story of the day."
+
+
+def test_boxes_that_recur_inside_articles_go_and_copied_pages_stay(spark):
+    page = lambda i: f"<article><p>Story {i} is a longer one.</p><div class='x1'><p>Buy now!</p></div></article>"
+    copy = "<article><div><p>Same story.</p></div><div><p>Same end.</p></div></article>"
+    rows = [(i, "http://a.example/", page(i)) for i in range(6)] + [(i, "http://b.example/", copy) for i in range(6, 12)]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {i: f"Story {i} is a longer one." if i < 6 else "Same story.\nSame end." for i in range(12)}
+
+
 def test_recurring_subtrees_go_per_host(spark):
     box = '<div class="x1"><p>Weather: sunny</p></div>'
     page = lambda i: f"<body>{box}<article><p>Story {i}</p><p>The end.</p></article></body>"
