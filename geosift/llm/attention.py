@@ -9,6 +9,8 @@ over the corpus; the attention layer learns what the window adds to that.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 NEG = np.float32(-1e9)
@@ -126,24 +128,26 @@ def windows(symbols: np.ndarray, start: int, window: int, overlap: int) -> tuple
     return line[at], line[at + 1]
 
 
-def train(m: dict[str, np.ndarray], v: Vocabulary, texts: list[np.ndarray], overlap: int = 8, batch: int = 64,
+def train(m: dict[str, np.ndarray], v: Vocabulary, parts: Iterable[list[np.ndarray]], overlap: int = 8, batch: int = 64,
           rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass of Adam over the windows of some texts, given as subword ids that end with the end mark."""
-    if not texts:
-        return m
-    cut = [windows(v.symbol[t], v.symbol[t[-1]], len(m["near"]), overlap) for t in texts]
-    seen, following = (np.concatenate(x) for x in zip(*cut))
-    step = len(m["near"]) - overlap
-    real = np.concatenate([np.arange(len(c[0]))[:, None] * step + np.arange(-overlap, step) < len(t) for t, c in zip(texts, cut)])
-    real[:, :overlap] = False
-    order = np.random.default_rng(seed).permutation(len(seen))
+    """One pass of Adam over the windows of texts, given as subword ids that end with the end mark.
+
+    The texts come in ``parts``, of which one at a time is held; windows are shuffled within a part.
+    """
+    stride, rng, step = len(m["near"]) - overlap, np.random.default_rng(seed), 0
     m, first, second = dict(m), {k: 0 * w for k, w in m.items()}, {k: 0 * w for k, w in m.items()}
-    for step, at in enumerate(range(0, len(order), batch), 1):
-        chosen = order[at:at + batch]
-        for k, g in gradients(m, v, seen[chosen], following[chosen], real[chosen]).items():
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            m[k] = (m[k] - rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    for texts in parts:
+        cut = [windows(v.symbol[t], v.symbol[t[-1]], len(m["near"]), overlap) for t in texts]
+        seen, following = (np.concatenate(x) for x in zip(*cut))
+        real = np.concatenate([np.arange(len(c[0]))[:, None] * stride + np.arange(-overlap, stride) < len(t) for t, c in zip(texts, cut)])
+        real[:, :overlap] = False
+        order = rng.permutation(len(seen))
+        for step, at in enumerate(range(0, len(order), batch), step + 1):
+            chosen = order[at:at + batch]
+            for k, g in gradients(m, v, seen[chosen], following[chosen], real[chosen]).items():
+                first[k] = 0.9 * first[k] + 0.1 * g
+                second[k] = 0.99 * second[k] + 0.01 * g * g
+                m[k] = (m[k] - rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     return bounded(m)
 
 

@@ -2,7 +2,7 @@
 
 Texts become subword ids once.  The model's neighbour counts cover all training
 documents; its attention layer is trained in rounds, in which every task makes a
-pass over its part of a training sample and the tasks' weights are averaged.  The
+pass over its part of the training texts and the tasks' weights are averaged.  The
 word-count score is exact for any vocabulary: frequent words are looked up in each
 task, and the rest are joined with their counts.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,12 +100,22 @@ def summed(texts: DataFrame, count, size: int) -> np.ndarray:
     return total
 
 
-def fit(texts: DataFrame, ranks: bytes, rate: float = 0.02, least: int = 2000,
-        rounds: int = 3) -> tuple[attention.Vocabulary, dict[str, np.ndarray]]:
-    """Count neighbours over all training texts and train the attention layer on a sample of them.
+def parts(batches: Iterator[pa.RecordBatch], size: int = 500_000) -> Iterator[list[np.ndarray]]:
+    """The subword ids of texts, in lists of about ``size`` subwords."""
+    held, n = [], 0
+    for batch in batches:
+        for ids in batch.column(0).to_pylist():
+            held.append(np.frombuffer(ids, "<u2"))
+            n += len(held[-1])
+            if n >= size:
+                yield held
+                held, n = [], 0
+    if held:
+        yield held
 
-    The sample is the share ``rate`` of the training texts, but about ``least`` texts if that is more.
-    """
+
+def fit(texts: DataFrame, ranks: bytes, rounds: int = 5) -> tuple[attention.Vocabulary, dict[str, np.ndarray]]:
+    """Count neighbours over all training texts and train the attention layer on them."""
     spaced = np.zeros(END_ID + 1, int)
     for line in ranks.splitlines():
         token, i = line.split()
@@ -121,20 +133,17 @@ def fit(texts: DataFrame, ranks: bytes, rate: float = 0.02, least: int = 2000,
 
     vocabulary.with_pairs(summed(texts, two, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS))
     model = attention.new_model(vocabulary)
-    rate = max(rate, least / max(1, texts.where("training").count()))
-    sample = checkpoint(texts.where("training").where(
-        F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < int(rate * 1_000_000)).select("subwords"))
     for seed in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
 
         def learn(batches, seed=seed):
-            ids = [np.frombuffer(x, "<u2") for batch in batches for x in batch.column(0).to_pylist()]
-            if ids:
-                found = attention.train(shared.value[1], shared.value[0], ids, seed=seed)
+            found = parts(batches)
+            if some := next(found, None):
+                found = attention.train(shared.value[1], shared.value[0], chain([some], found), seed=seed)
                 flat = np.concatenate([w.ravel() for w in found.values()]).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["at", "weight"])
 
-        mean = sample.mapInArrow(learn, "at long, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toPandas()
+        mean = texts.where("training").select("subwords").mapInArrow(learn, "at long, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toPandas()
         if len(mean):
             flat, at = mean.sort_values("at")["weight"].to_numpy(np.float32), 0
             for name, w in model.items():
@@ -158,7 +167,10 @@ def model_scores(texts: DataFrame, vocabulary: attention.Vocabulary, model: dict
 
 
 def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) -> DataFrame:
-    """(row, n_tokens, n_known, train_tokens, base_score) by smoothed word counts; ``counts`` has (word, n)."""
+    """(row, n_tokens, n_known, train_tokens, base_score) by smoothed word counts; ``counts`` has (word, n).
+
+    Rows of ``docs`` with the same number hold the same text, and are scored once.
+    """
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, kinds = totals["n"] or 0, totals["v"]
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
@@ -181,7 +193,8 @@ def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) ->
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     texts = checkpoint(docs.select("row", "text").mapInArrow(
-        scan, "row long, n_tokens long, n_known long, sum double, rare array<struct<word: binary, times: long>>"))
+        scan, "row long, n_tokens long, n_known long, sum double, rare array<struct<word: binary, times: long>>")
+        .dropDuplicates(["row"]))
     rare = texts.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(counts, "word", "left")
     rare = checkpoint(rare.groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more"),

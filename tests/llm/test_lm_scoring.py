@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosift.llm import attention
-from geosift.llm.lm_scoring import score_texts, scored_documents
+from geosift.llm.lm_scoring import score_texts, scored_documents, word_scores
 from geosift.llm.packing import read_ranks
 
 
@@ -77,6 +77,19 @@ def test_odd_texts(spark):
     assert score_texts(docs.limit(0), ranks, F.lit(False)).count() == 0
 
 
+def test_repeated_rows_do_not_count_rare_words_twice(spark):
+    counts = spark.createDataFrame([(b"a", 5), (b"b", 1), (b"\n", 3)], "word binary, n long")
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "a b c")], "row long, text string")
+    out = {r.row: r[1:] for r in word_scores(docs, counts, frequent=1).collect()}
+    assert out[1] == out[2] and out[1][:2] == (4, 3)
+
+
+def test_training_in_parts_lowers_the_loss(small):
+    texts, v, m = small
+    trained = attention.train(m, v, iter([texts[:3], texts[3:]] * 20))
+    assert attention.score(trained, v, texts).sum() > attention.score(m, v, texts).sum()
+
+
 def test_held_out_documents(spark, tables_dir_small):
     rows = spark.read.parquet(f"{tables_dir_small}/documents.parquet").collect()
     held_out = {r.doc_id: zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in rows}
