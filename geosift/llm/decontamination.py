@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geosift.llm.common import table, utf8
+from geosift.llm.common import row_key, table, utf8, without_rows
 from geosift.session import checkpoint
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -166,10 +166,10 @@ def leaks(docs: DataFrame, items: DataFrame, min_words: int = 5, min_cover: floa
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that give away an item; all columns and rows with a null id stay."""
-    dropped = checkpoint(leaks(docs, items, doc_col=doc_col, text_col=text_col).select(
-        F.col(doc_col).alias("_dropped")).distinct())
-    return docs.join(dropped, F.col(doc_col) == F.col("_dropped"), "left_anti")
+    """``docs`` without those that give away an item, whatever their id; all columns stay."""
+    key = row_key(doc_col, text_col)
+    found = leaks(docs.select(key.alias("row"), text_col), items, doc_col="row", text_col=text_col)
+    return without_rows(docs, key, found.withColumn("stays", F.lit(False)))
 
 
 def leaking_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

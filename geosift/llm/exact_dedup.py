@@ -3,8 +3,8 @@
 Texts are equal when they match after every run of white space becomes one
 space.  Rows are first told apart by length and a hash of their first
 characters; only rows that share both with another row have their full text
-hashed.  No text is ever shuffled: what tells the second scan which rows are
-still in doubt is a broadcast set of at most ``slots`` numbers.
+hashed.  No text is shuffled to find them: what tells the second scan which rows
+are still in doubt is a broadcast set of bits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.llm.common import SPACES, table
+from geosift.llm.common import SPACES, maybe_among, row_key, table, without_rows
 from geosift.session import checkpoint
 
 
@@ -22,25 +22,19 @@ def normalised(text_col: str) -> Column:
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 64,
-                     slots: int = 1 << 20, extra: dict[str, Column] | None = None) -> DataFrame:
+                     extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, keep_id, group_size, kept, and the ``extra`` columns.
 
-    ``extra`` may use ``_text``, the normalised text.  Of equal texts the row with the smallest id stays.
+    ``extra`` may use ``_id`` and ``_text``, the normalised text.  Of equal texts the row with the smallest id stays.
     Null and empty texts are equal to each other.  A null id loses to any other; where a group has only
     null ids, or repeats its smallest id, all of those rows are kept.  Other columns are ignored.
-
-    The broadcast set holds hashed (length, prefix) pairs.  Two pairs may share a slot, which only means
-    that a text is hashed without need; with more pairs than slots the scan comes to hash every text.
     """
     extra = extra or {}
     texts = docs.select(F.col(id_col).alias("_id"), normalised(text_col).alias("_text")).withColumns({
-        "_size": F.length("_text"), "_head": F.xxhash64(F.substring("_text", 1, prefix_chars))})
-    slot = F.pmod(F.xxhash64("_size", "_head"), F.lit(slots)).alias("_slot")
-    in_doubt = texts.groupBy("_size", "_head").count().where("count > 1").select(slot).distinct()
-    scanned = checkpoint(
-        texts.withColumn("_slot", slot).join(F.broadcast(in_doubt.withColumn("_doubt", F.lit(True))), "_slot", "left")
-        .select("_id", F.when(F.col("_doubt"), F.sha2("_text", 256)).alias("_hash"),
-                *[c.alias(name) for name, c in extra.items()]))
+        "_start": F.xxhash64(F.length("_text"), F.substring("_text", 1, prefix_chars))})
+    in_doubt = checkpoint(texts.groupBy("_start").count().where("count > 1").select("_start"))
+    scanned = checkpoint(maybe_among(texts, in_doubt, "_start").select(
+        "_id", F.when(F.col("_maybe"), F.sha2("_text", 256)).alias("_hash"), *[c.alias(name) for name, c in extra.items()]))
     groups = checkpoint(scanned.where("_hash is not null").groupBy("_hash").agg(
         F.min("_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
     single = scanned.where("_hash is null").select(
@@ -54,15 +48,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that repeat another row's text; all its columns stay.
+    """``docs`` with one row of each set of equal texts, one with the smallest id; all its columns stay.
 
-    A row is known by its id and its text: ids may be null or repeat, and other texts under the same id stay.
+    Rows are told apart by id and text, so other texts under a null or repeated id stay.  Of repeated rows one is left.
     """
-    dropped = checkpoint(duplicate_groups(docs, id_col, text_col, extra={"_dropped_text": F.sha2("_text", 256)}).where(
-        "not kept").select(F.col(id_col).alias("_dropped"), "_dropped_text"))
-    hashed = docs.select("*", F.sha2(normalised(text_col), 256).alias("_text_hash"))
-    return hashed.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")) & (F.col("_text_hash") == F.col("_dropped_text")),
-                       "left_anti").drop("_text_hash")
+    rows = duplicate_groups(docs, id_col, text_col, extra={"row": row_key("_id", "_text")}).where("group_size > 1")
+    decided = rows.groupBy("row").agg(F.first("kept").alias("stays"), F.count("*").alias("times")).where("not stays or times > 1")
+    return without_rows(docs, row_key(id_col, normalised(text_col)), decided)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

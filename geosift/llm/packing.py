@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -28,6 +29,8 @@ from geosift.session import checkpoint
 #: How the byte-level vocabulary splits a text before merging, and its end-of-text token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+SPECIAL_PARTS = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("part", pa.int32()), ("nth", pa.int64())])
@@ -41,12 +44,31 @@ def read_ranks(tokenizer_dir: str) -> bytes:
 
 
 def encoder(ranks: bytes):
-    """A function from a text to its token ids; gives the ids of the vocabulary's JSON form, several times faster."""
+    """A function from a text to its token ids; gives the ids of the vocabulary's JSON form, several times faster.
+
+    ``SPLIT`` looks ahead within white space, which its matcher gives up on after about a million characters.  So
+    long white space is taken out first, all but the last character if a word follows: just what ``SPLIT`` would match.
+    """
     import tiktoken
 
-    coding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, special_tokens=SPECIAL, mergeable_ranks={
-        base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())})
-    return lambda text: coding.encode(text, allowed_special="all")
+    merges = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
+    coding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, special_tokens=SPECIAL, mergeable_ranks=merges)
+    blank = tiktoken.Encoding("blank", pat_str=r"\s+", special_tokens={}, mergeable_ranks=merges)
+
+    def encode(text: str) -> list[int]:
+        if not LONG_SPACE.search(text):
+            return coding.encode(text, allowed_special="all")
+        ids: list[int] = []
+        for part in SPECIAL_PARTS.split(text):
+            at = 0
+            for space in LONG_SPACE.finditer(part) if part not in SPECIAL else ():
+                end = space.end() - (space.end() < len(part))
+                ids += coding.encode_ordinary(part[at:space.start()]) + blank.encode_ordinary(part[space.start():end])
+                at = end
+            ids += coding.encode(part[at:], allowed_special="all")
+        return ids
+
+    return encode
 
 
 def pieces_of(docs: DataFrame, ranks: bytes, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.llm.common import SPACES, table, utf8
+from geosift.llm.common import SPACES, row_key, table, utf8, without_rows
 from geosift.operators.components import components
 from geosift.session import checkpoint
 
@@ -159,10 +159,16 @@ def similar_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, i
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of similar texts, that with the smallest id; all columns stay."""
-    dropped = checkpoint(similar_groups(docs, shingle_words, max_bits, id_col, text_col).where(
-        F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group of similar texts, one with the smallest id (null last); all columns stay."""
+    key = row_key(id_col, text_col)
+    rows = checkpoint(docs.select(key.alias("row"), F.col(id_col).alias("id")).groupBy("row").agg(
+        F.first("id").alias("id"), F.count("*").alias("times")))
+    groups = similar_groups(docs.select(key.alias("row"), text_col), shingle_words, max_bits, "row", text_col)
+    members = checkpoint(groups.select("row", "component_id").distinct().join(rows, "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("first"),
+                                                F.sum("times").alias("size")).where("size > 1")
+    return without_rows(docs, key, members.join(first, "component_id").select(
+        "row", (F.col("row") == F.col("first")).alias("stays")))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

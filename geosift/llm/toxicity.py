@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.llm.common import fold, table
+from geosift.llm.common import fold, row_key, table, without_rows
 from geosift.session import checkpoint
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -194,10 +194,12 @@ def score(docs: DataFrame, weights: dict[int, float], bias: float, threshold: fl
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more; all columns and rows with a null id stay."""
-    dropped = checkpoint(score(docs, *fit(docs, labels, id_col=id_col, text_col=text_col), id_col=id_col, text_col=text_col)
-                         .where(F.col("score") >= threshold).select(F.col(id_col).alias("_dropped")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """``docs`` without those that score ``threshold`` or more, whatever their id; all columns stay."""
+    weights, bias = fit(docs, labels, id_col=id_col, text_col=text_col)
+    key = row_key(id_col, text_col)
+    toxic = score(docs.select(key.alias("row"), text_col), weights, bias, id_col="row", text_col=text_col).where(
+        F.col("score") >= threshold)
+    return without_rows(docs, key, toxic.withColumn("stays", F.lit(False)))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,3 +45,9 @@ def test_documents_match_plain_grouping(spark, tables_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").collect()]
     out = {r[0]: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_duplicates(spark, tables_dir).collect()}
     assert out == expected(rows)
+
+
+def test_repeated_rows_leave_one(spark):
+    rows = [(1, "a", "x", ""), (1, "a", "y", ""), (1, "b", "", ""), (2, "a", "", ""), (None, "c d", "", ""), (None, "c \n d", "", ""), (None, "c d", "", "")]
+    kept = without_duplicates(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect()
+    assert sorted(((i, t[0]) for i, t in kept), key=str) == [(1, "a"), (1, "b"), (None, "c")]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from geosift.llm.packing import pack, packed_documents, plan_runs, read_ranks
+from geosift.llm.packing import encoder, pack, packed_documents, plan_runs, read_ranks
 
 
 def places(runs):
@@ -82,3 +82,11 @@ def test_odd_texts_round_trip(spark):
 def test_documents_round_trip(spark, tables_dir):
     texts = dict(map(tuple, spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").collect()))
     check_documents(packed_documents(spark, tables_dir).collect(), texts)
+
+
+def test_very_long_white_space_has_the_ids_of_the_library():
+    encode = encoder(read_ranks(os.environ["TOKENIZER_DIR"]))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for space in [" " * 2_000_000, "\n" * 2_000_000, "\t" * 2_000_000, " \n　\t" * 30_000]:
+        for text in [space, f"a{space}b c", f"{space}<|endoftext|>{space}, {space}1"]:
+            assert encode(text) == library.encode(text, add_special_tokens=False).ids
