@@ -8,8 +8,9 @@ token pairs remembers.  Where no token fits, the walk goes back one token and tr
 shorter one; the start of a word has only one valid series of tokens, so a
 place that once led nowhere is never entered again.
 
-This is for vocabularies that drop white space and mark the last character of a word,
-so words are encoded alone and each worker remembers those it has seen.
+This is for vocabularies in lower case that drop white space, keep runs of letters whole and
+mark the last character of a word.  So words are encoded alone, and each worker remembers
+those it has seen.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ import functools
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
+from unicodedata import is_normalized
 
 import ahocorasick
 import numpy as np
@@ -32,104 +36,142 @@ from geosift.session import ship_package
 
 #: Stands for the end of a word inside the automaton; byte-level words never hold it.
 END = "\n"
+#: Punctuation that stays together after a word; an apostrophe may begin a word of its own.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class Merges:
-    """The tokens of a merge vocabulary, and which of them may stand side by side."""
+    """The tokens of a merge vocabulary by id, and which of them may stand side by side."""
 
     def __init__(self, model: dict):
-        suffix, self.ids = model["end_of_word_suffix"], model["vocab"]
-        self.parts, self.rank, self.merged = {}, {}, {}
+        suffix, ids = model["end_of_word_suffix"], model["vocab"]
+        count = max(ids.values()) + 1
+        #: The merge that makes a token, counted from 0 (-1: none), and the two tokens it joins.
+        self.rank, self.left, self.right = [-1] * count, [-1] * count, [-1] * count
+        self.merged: dict[tuple[int, int], int] = {}
         for rank, (left, right) in enumerate(model["merges"]):
-            token = left + right if not left.endswith(suffix) else left
-            if token in self.parts:
-                raise ValueError(f"two merges make the token {token!r}")
-            self.parts[token], self.rank[token], self.merged[left, right] = (left, right), rank, rank
-        self.text = {t: t[:-len(suffix)] + END if t.endswith(suffix) and t != suffix else t for t in self.ids}
-        by_text = {text: token for token, text in self.text.items()}
-        self.shorter = {t: next((by_text[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in by_text), None)
-                        for t, text in self.text.items()}
-        self.starts = ahocorasick.Automaton()
+            token = ids[left + right]
+            if self.rank[token] >= 0:
+                raise ValueError(f"two merges make the token {left + right!r}")
+            self.rank[token], self.left[token], self.right[token] = rank, ids[left], ids[right]
+            self.merged[ids[left], ids[right]] = rank
+        by_text = {t[:-len(suffix)] + END if t.endswith(suffix) and t != suffix else t: i for t, i in ids.items()}
+        #: Length of each token, its longest beginning that is a token too (-1: none), and an automaton of all, read backwards.
+        self.size, self.shorter, self.starts = [0] * (count + 1), [-1] * count, ahocorasick.Automaton()
         for text, token in by_text.items():
+            self.size[token] = len(text)
+            self.shorter[token] = next((by_text[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in by_text), -1)
             self.starts.add_word(text[::-1], token)
         self.starts.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
-    def fit(self, left: str, right: str) -> bool:
-        """Whether both tokens stay as they are when they stand side by side.
+    def fit(self, left: int, right: int) -> bool:
+        """Whether both tokens stay as they are when they stand side by side; adds the answer to the table of pairs.
 
         Undoes the merges of both, latest first, and looks at the two pieces that touch at each moment: the
         pair must not have a merge that comes before the ones that took the pieces up.  Of equal merges, the
         one further left comes first.
         """
-        known = self.pairs.get((left, right))
-        if known is None:
-            x, y, x_until, y_until, known = left, right, len(self.rank), len(self.rank), True
-            while known:
-                merge = self.merged.get((x, y), len(self.rank))
-                known = merge >= x_until or merge > y_until
-                x_since, y_since = self.rank.get(x, -1), self.rank.get(y, -1)
-                if x_since == y_since == -1:
-                    break
-                if y_since >= x_since:
-                    y, y_until = self.parts[y][0], y_since
-                else:
-                    x, x_until = self.parts[x][1], x_since
-            if len(self.pairs) > 2_000_000:
-                self.pairs.clear()
-            self.pairs[left, right] = known
-        return known
-
-    def encode(self, word: str) -> list[str]:
-        """The tokens of one word."""
-        word += END
-        longest: list[str | None] = [None] * (len(word) + 1)
-        for end, token in self.starts.iter(word[::-1]):
-            start = len(word) - 1 - end
-            if longest[start] is None or len(self.text[token]) > len(self.text[longest[start]]):
-                longest[start] = token
-        found: list[str] = []
-        at, token, closed = 0, longest[0], set()
-        while at < len(word):
-            if token is None:
+        never = len(self.rank)
+        x, y, x_until, y_until, fits = left, right, never, never, True
+        while fits:
+            merge = self.merged.get((x, y), never)
+            fits = merge >= x_until or merge > y_until or merge == never
+            x_since, y_since = self.rank[x], self.rank[y]
+            if x_since == y_since == -1:
+                break
+            if y_since >= x_since:
+                y, y_until = self.left[y], y_since
+            else:
+                x, x_until = self.right[x], x_since
+        if len(self.pairs) >= 1 << 19:
+            self.pairs.clear()
+        self.pairs[left, right] = fits
+        return fits
+
+    def encode(self, word: str) -> list[int]:
+        """The token ids of one word."""
+        text, size, shorter, pairs = word + END, self.size, self.shorter, self.pairs
+        last = len(text) - 1
+        longest = [-1] * (last + 2)
+        for end, token in self.starts.iter(text[::-1]):
+            if size[token] > size[longest[last - end]]:
+                longest[last - end] = token
+        found, before, at, token = [], -1, 0, longest[0]
+        closed = {last}  # no token begins with the end of the word
+        while at <= last:
+            if token < 0:
                 if not found:
                     raise ValueError(f"the vocabulary has no tokens for {word[:40]!r}")
                 closed.add(at)
                 token = found.pop()
-                at -= len(self.text[token])
-                token = self.shorter[token]
+                before = found[-1] if found else -1
+                at -= size[token]
+                token = shorter[token]
                 continue
-            end = at + len(self.text[token])
-            if end not in closed and (not found or self.fit(found[-1], token)):
-                found.append(token)
-                at, token = end, longest[end]
-            else:
-                token = self.shorter[token]
+            end = at + size[token]
+            if end not in closed:
+                fits = before < 0 or pairs.get((before, token))
+                if fits or fits is None and self.fit(before, token):
+                    found.append(token)
+                    before, at, token = token, end, longest[end]
+                    continue
+            token = shorter[token]
         return found
 
 
-class Words(dict):
-    """Token ids, as little-endian 32-bit integers, of each run of characters without white space."""
+class Recent(dict):
+    """Results of a function, remembered for what was asked for lately.
+
+    Once there are ``most`` they become the older half, which is replaced in turn.
+    """
 
-    def __init__(self, vocabulary: bytes, most: int = 1_000_000):
+    def __init__(self, work: Callable, most: int = 1 << 17):
         super().__init__()
-        rules, self.most = json.loads(vocabulary), most
-        self.merges, self.library = Merges(rules["model"]), Tokenizer.from_buffer(vocabulary)
+        self.work, self.most, self.older = work, most, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.work(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit integers."""
+
+    def __init__(self, vocabulary: bytes):
+        rules, library = json.loads(vocabulary), Tokenizer.from_buffer(vocabulary)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-
-    def __missing__(self, run: bytes) -> bytes:
+        self.letters = Recent(lambda code: self.splitter.pre_tokenize_str(chr(code))[0][0])
+        self.words = Recent(Merges(rules["model"]).encode)
+        self.runs = Recent(self.encode_run)
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.runs.__getitem__, text.split()))
+
+    def encode_run(self, run: bytes) -> bytes:
+        """The ids of characters without white space between them."""
+        text = run.decode()
+        letters = text.rstrip(MARKS)
+        plain = letters.lower()
+        if plain.isalpha() and "\u03a3" not in letters and is_normalized("NFC", letters):  # the library has one small sigma
+            words = [plain.translate(self.letters), text[len(letters):]]
+            return array("i", [i for word in words if word for i in self.words[word]]).tobytes()
         ids: list[int] = []
-        for part in self.split.split(run.decode()) if self.special else [run.decode()]:
+        for part in self.split.split(text) if self.special else [text]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    ids += [self.merges.ids[t] for t in self.merges.encode(word)]
-        if len(self) >= self.most:
-            self.clear()
-        self[run] = np.array(ids, "<u4").tobytes()
-        return self[run]
+                for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
+                    ids += self.words[word]
+        return array("i", ids).tobytes()
 
 
 class Spellings:
@@ -142,7 +184,7 @@ class Spellings:
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.offsets = np.cumsum([0, *map(len, spelled)])
 
-    def decode(self, ids: np.ndarray, block: int = 1 << 20) -> bytes:
+    def decode(self, ids: np.ndarray, block: int = 1 << 16) -> bytes:
         """The tokens' texts with a space between them; ids outside the vocabulary are left out."""
         found = []
         for at in range(0, len(ids), block):
@@ -155,8 +197,8 @@ class Spellings:
 
 
 @functools.lru_cache(maxsize=2)
-def words_of(vocabulary: bytes) -> Words:
-    return Words(vocabulary)
+def encoder_of(vocabulary: bytes) -> Encoder:
+    return Encoder(vocabulary)
 
 
 @functools.lru_cache(maxsize=2)
@@ -177,8 +219,7 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text", ids_col:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        words = words_of(shared.value).__getitem__
-        found = [b"".join(map(words, text.split())) for text in utf8(texts)]
+        found = list(map(encoder_of(shared.value).encode, utf8(texts)))
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from geosift.llm.subwords import Spellings, Words, decode, encode, encoded_documents
+from geosift.llm.subwords import Encoder, Spellings, decode, encode, encoded_documents
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +21,9 @@ def vocabulary(path):
 
 
 def check(vocabulary, texts):
-    words, spellings, library = Words(vocabulary), Spellings(vocabulary), Tokenizer.from_buffer(vocabulary)
+    encoder, spellings, library = Encoder(vocabulary), Spellings(vocabulary), Tokenizer.from_buffer(vocabulary)
     for text in texts:
-        ids = np.frombuffer(b"".join(map(words.__getitem__, text.encode().split())), "<i4")
+        ids = np.frombuffer(encoder.encode(text.encode()), "<i4")
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
         assert spellings.decode(ids).decode() == library.decode(ids.tolist(), skip_special_tokens=False)
 
@@ -37,7 +37,7 @@ def test_random_words_have_the_ids_of_the_library(vocabulary):
 
 def test_odd_texts_have_the_ids_of_the_library(vocabulary):
     check(vocabulary, ["", " \n", "a" * 30_000, "=-" * 20_000, "x<|endoftext|>y <|startoftext|><|ENDOFTEXT|>", "\x1c\x00\x85 z",
-                       "I'll we've 'S 12345 ½ ①", "é ́a", "🙂👩‍👩‍👧", "ΑΣ ΑΣΑ", "</w>", "a</w> b", " " * 100_000 + "a"])
+                       "I'll we've 'S 12345 ½ ①", "é ́a", "🙂👩‍👩‍👧", "ΑΣ ΑΣΑ", "</w>", "a</w> b", "İa ıB, Σ Ǆ e\u0301, \u212b. l'été d's... ²a", " " * 100_000 + "a"])
 
 
 def test_rows_keep_their_columns_and_round_trip(spark, vocabulary):
