@@ -25,6 +25,7 @@ broadcast instead when its measured size is below a bound.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,17 +134,10 @@ def box_cells(df: DataFrame, cell: float, geom: str = "geometry", grow: float =
               .withColumn("cy", F.explode(F.sequence(cell_of(F.col("_by0"), cell), cell_of(F.col("_by1"), cell)))))
 
 
-def box_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str, geom: str = "geometry",
-                ordered: bool = False) -> DataFrame:
-    """(left_id, right_id, left_geometry, right_geometry) of every pair of features whose boxes meet, stored.
-
-    Ids must be unique in their table and have different names; null, unreadable and empty geometries match
-    nothing.  ``ordered`` keeps only pairs whose left id is the smaller, for joining a table with itself.  Only
-    ids and boxes are shuffled to find the pairs.
-    """
-    a, b = (S.checkpoint(df.where(F.col(f"{geom}.bbox").isNotNull()).select(
-        F.col(key).alias(name), _level(F.col(f"{geom}.bbox")).alias("level"), F.col(f"{geom}.bbox").alias(f"{name}_box")))
-        for df, key, name in ((left, left_id, "_a"), (right, right_id, "_b")))
+def matching_boxes(left: DataFrame, right: DataFrame, wanted: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """(_a, _b): the ``row`` of every two rows of ``left`` and ``right`` whose ``box`` meet and that are ``wanted``."""
+    a, b = (S.checkpoint(df.select(F.col("row").alias(name), _level(F.col("box")).alias("level"), F.col("box").alias(f"{name}_box")))
+            for df, name in ((left, "_a"), (right, "_b")))
     levels_a, levels_b = a.select("level").distinct(), b.select("level").distinct()
     # A pair meets in cells of the larger box's size; of equal sizes, the left one is taken as the larger.
     larger_left = split_join(_level_cells(b, "_b", levels_a, F.col("at") >= F.col("level")), "_b",
@@ -152,11 +146,24 @@ def box_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                               _level_cells(b, "_b"), ["at", "cx", "cy"])
     p, q, size = F.col("_a_box"), F.col("_b_box"), F.pow(F.lit(2.0), "at")
     # Boxes can share several cells: the one with the lower-left corner of what they share counts.
-    pairs = larger_left.unionByName(larger_right).where(
+    return larger_left.unionByName(larger_right).where(
         (p["xmin"] <= q["xmax"]) & (p["xmax"] >= q["xmin"]) & (p["ymin"] <= q["ymax"]) & (p["ymax"] >= q["ymin"]) &
         (F.floor(F.greatest(p["xmin"], q["xmin"]) / size) == F.col("cx")) &
         (F.floor(F.greatest(p["ymin"], q["ymin"]) / size) == F.col("cy")) &
-        (F.col("_a") < F.col("_b") if ordered else F.lit(True))).select("_a", "_b")
+        (wanted(F.col("_a"), F.col("_b")) if wanted else F.lit(True))).select("_a", "_b")
+
+
+def box_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str, geom: str = "geometry",
+                ordered: bool = False) -> DataFrame:
+    """(left_id, right_id, left_geometry, right_geometry) of every pair of features whose boxes meet, stored.
+
+    Ids must be unique in their table and have different names; null, unreadable and empty geometries match
+    nothing.  ``ordered`` keeps only pairs whose left id is the smaller, for joining a table with itself.  Only
+    ids and boxes are shuffled to find the pairs.
+    """
+    boxes = [df.where(F.col(f"{geom}.bbox").isNotNull()).select(F.col(key).alias("row"), F.col(f"{geom}.bbox").alias("box"))
+             for df, key in ((left, left_id), (right, right_id))]
+    pairs = matching_boxes(*boxes, (lambda a, b: a < b) if ordered else None)
     lefts = left.select(F.col(left_id).alias("_a"), F.col(geom).alias("left_geometry"))
     rights = right.select(F.col(right_id).alias("_b"), F.col(geom).alias("right_geometry"))
     return S.checkpoint(pairs.join(lefts, "_a").join(rights, "_b").select(
