@@ -189,11 +189,16 @@ def segments_overlap(e: Column, w: Column) -> Column:
     return collinear & F.when(by_x, lo_x < hi_x).otherwise(lo_y < hi_y)
 
 
-def boundaries_meet(a: Column, b: Column) -> Column:
-    """Some edge of polygon set ``a`` meets some edge of ``b`` (closed segments)."""
-    return F.exists(polygon_edges(a), lambda e: F.exists(polygon_edges(b), lambda w: segments_meet(e, w)))
+def intersects(a: Column, b: Column) -> Column:
+    """Two geometries of any type share a point, closed sets; false where one is null or empty.
 
-
-def boundaries_share_length(a: Column, b: Column) -> Column:
-    """The boundaries of ``a`` and ``b`` share a piece of positive length."""
-    return F.exists(polygon_edges(a), lambda e: F.exists(polygon_edges(b), lambda w: segments_overlap(e, w)))
+    Segments of both meet, or one part lies in the other geometry, which one vertex per part decides.  Both
+    should be stored columns: a parser behind them would run again for each use.
+    """
+    edges = lambda g: F.concat(polygon_edges(g), path_segments(g))
+    points = lambda g: F.transform(F.filter(g["parts"], lambda p: p["dim"] == 0), lambda p: p["rings"][0][0])
+    within = lambda g, other: F.exists(part_anchors(g), lambda v: location(polygon_edges(other), v["x"], v["y"]) != "exterior")
+    on_line = lambda g, other: F.exists(points(g), lambda v: F.exists(edges(other), lambda e: on_edge(e, v["x"], v["y"])))
+    found = (F.exists(edges(a), lambda e: F.exists(edges(b), lambda w: segments_meet(e, w))) | within(a, b) | within(b, a) |
+             on_line(a, b) | on_line(b, a) | F.arrays_overlap(points(a), points(b)))
+    return F.coalesce(found, F.lit(False))

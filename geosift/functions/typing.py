@@ -58,6 +58,15 @@ def as_integer(value: Column) -> Column:
                   rounded.cast("int"))
 
 
+def as_long(value: Column) -> Column:
+    """As ``as_integer``, with 64 bits: whole numbers are kept as written, others are rounded."""
+    n = F.try_variant_get(value, "$", "double")
+    whole = F.schema_of_variant(value).rlike("^(BIGINT|INT|SMALLINT|TINYINT)")
+    rounded = F.floor(n + F.lit(0.5))
+    return F.when(whole, F.try_variant_get(value, "$", "bigint")).when(
+        (kind(value) == "number") & (rounded >= -(2.0 ** 63)) & (rounded < 2.0 ** 63), rounded.cast("bigint"))
+
+
 def as_double(value: Column) -> Column:
     return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
 
@@ -94,7 +103,7 @@ def as_timestamp(value: Column) -> Column:
 
 def typed(value: Column, table_type_name: str) -> Column:
     """Apply the rule of one table type to a variant value."""
-    rule = {"int": as_integer, "double": as_double, "string": as_string,
+    rule = {"int": as_integer, "long": as_long, "double": as_double, "string": as_string,
             "boolean": as_boolean, "timestamp": as_timestamp}[table_type_name]
     return rule(value)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from geosift import session as S
 from geosift.functions import geometry as G
+from geosift.functions import pip
 from geosift.functions import typing as TY
 from geosift.operators import filters as P
-from geosift.sources import collections, metadata, pages, tables
+from geosift.sources import collections, metadata, pages, recorded, remote, tables
 
 REQUESTED_PAGE_SIZES = [100, 3000, None]
 
@@ -116,6 +117,42 @@ def attribute_filtered_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select("scan_id", "page_seq", "feature_seq", "feature_id", "visits", "verified")
 
 
+def remote_paged_search_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed features of the listed searches, read through the remote source with recorded replies as the service.
+
+    Searches that were rejected are written beside the features, with the reason.
+    """
+    docs = _docs(spark, tables_dir)
+    dataset, collections_read = "poi-registry", ["poi", "poi-kinds"]
+    services = metadata.parse_docs(docs).select("dataset_id", F.col("meta.config.url").alias("endpoint")).join(
+        metadata.page_size_caps(docs, [None]).select("dataset_id", "cap"), "dataset_id")
+    tasks = tables.search_tasks(spark, tables_dir).where((F.col("dataset_id") == dataset) & F.col("collection_id").isin(
+        collections_read)).join(F.broadcast(services), "dataset_id")
+    tasks = S.checkpoint(tasks.select(
+        "scan_id", "collection_id", F.concat("endpoint", F.lit("/projects/"), "project_id", F.lit("/search")).alias("url"),
+        F.least("page_size", "cap").alias("limit"), F.col("window_wkt").isNotNull().alias("windowed"),
+        G.parse_wkt("window_wkt").alias("window")))
+    window = F.when(F.col("windowed"), F.concat(F.lit(', "intersects": '), F.coalesce(
+        G.to_geojson("window"), F.lit("null")))).otherwise("")
+    body = F.concat(F.lit('{"limit": '), F.col("limit").cast("string"), F.lit(', "collections": ["'), "collection_id", F.lit('"]'),
+                    window, F.lit("}"))
+    raw, rejected = recorded.replay(tasks.withColumn("body", body), tables.search_replies(spark, tables_dir))
+    found = raw.join(tasks.select(F.col("scan_id").alias("request"), "collection_id", "windowed", "window"), "request")
+
+    context = ["request", "page_seq", "feature_seq", "feature_id", "windowed", "window"]
+    typed = None
+    for collection in collections_read:
+        schema = metadata.resolve_collection(docs, dataset, collection)
+        part = remote.typed_features(found.where(F.col("collection_id") == collection), schema, context, integer="long")
+        typed = part if typed is None else typed.unionByName(part, allowMissingColumns=True)
+    stored = S.checkpoint(typed)
+    kept = stored.where(~F.col("windowed") | pip.intersects(F.col("geometry"), F.col("window"))).withColumnRenamed("request", "scan_id")
+    out = S.job_dir(spark, "remote_paged_search_replay")
+    write_table(rejected.withColumnRenamed("request", "scan_id"), f"{out}/rejected")
+    return write_table(kept.select("scan_id", "page_seq", "feature_seq", "feature_id", "title", "kind", "label", "rating",
+                                   "verified", "seen", "visits"), f"{out}/features")
+
+
 # --- typing jobs --------------------------------------------------------------
 
 

@@ -40,3 +40,11 @@ def feature_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dataset_docs")
+
+
+def search_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "search_tasks")
+
+
+def search_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "search_replies")

@@ -31,3 +31,7 @@ def fetch(method, url, body, headers, timeout):
     queue = RESPONSES[url]
     n = sum(1 for m, u in CALLS if u == url) - 1
     return queue[min(n, len(queue) - 1)]
+
+
+def missing(method, url, body, headers, timeout):
+    return 404, {}, "gone"
