@@ -70,7 +70,7 @@ def explode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_page_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scan's pages in cursor order, with the reason the walk stopped on the last one."""
     log = _log(spark, tables_dir)
-    info = pages.page_info(pages.distinct_fetches(log.drop("request_body")))
+    info = pages.distinct_fetches(pages.page_info(log))
     walk = pages.follow_cursors(S.checkpoint(info))
     return walk.select("scan_id", "page_seq", "fetch_id", "request_href", "n_features", "stop")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,31 @@ _FEATURE_SCHEMA = "struct<type:string,id:string,geometry:string,properties:strin
 
 
 def distinct_fetches(log: DataFrame) -> DataFrame:
-    """The log with exact repeats removed (rows equal in fetch_id are copies).
+    """The log with exact repeats removed (rows equal in fetch_id are copies; copies share their scan)."""
+    return log.dropDuplicates(["scan_id", "fetch_id"])
+
+
+def addressed(log: DataFrame) -> DataFrame:
+    """``log`` with ``_at``, the file and the place in it of each row; a table that is not read from files is stored first."""
+    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_at")
+    try:
+        return log.select("*", at)
+    except AnalysisException:
+        return S.checkpoint(log).select("*", at)
 
-    Copies share their scan, so deduplicating on (scan_id, fetch_id) is
-    satisfied by a hash partitioning on scan_id, which later per-scan work
-    reuses.
+
+def distinct_bodies(log: DataFrame, most: int = 500_000) -> DataFrame:
+    """As ``distinct_fetches``, for a log with its bodies: those are not shuffled.
+
+    Repeats are found in the narrow columns and left out by their places in the files.  That list is broadcast;
+    with over ``most`` repeats (some 100 MB) the log is shuffled instead.
     """
-    return log.dropDuplicates(["scan_id", "fetch_id"])
+    rows, fetch = addressed(log), ["scan_id", "fetch_id"]
+    first = rows.groupBy(*fetch).agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    later = S.checkpoint(rows.select(*fetch, "_at").join(first, fetch).where("_at > _first").select("_at"))
+    if later.count() > most:
+        return distinct_fetches(log)
+    return rows.join(F.broadcast(later), "_at", "left_anti").drop("_at")
 
 
 def page_info(log: DataFrame) -> DataFrame:
@@ -148,7 +167,7 @@ def scan_audit(log: DataFrame) -> DataFrame:
     """One row per scan: outcome, pages, features, empty pages, failed attempts, retries, repeats."""
     log = log.select("scan_id", "fetch_id", "collection_id", "method", "request_href", "status",
                      "fetched_at", "body")
-    info = page_info(distinct_fetches(log))
+    info = distinct_fetches(page_info(log))
     info = _checkpoint(info)
     walk = follow_cursors(info)
     outcomes = scan_outcomes(info, walk)
@@ -179,7 +198,7 @@ def explode_features(log: DataFrame) -> DataFrame:
     Columns: fetch_id, scan_id, fetched_at, dataset_id, collection_id, feature_seq
     (1-based), feature_id, geometry_json, properties_json.
     """
-    pages = distinct_fetches(log.where(F.col("status") == 200))
+    pages = distinct_bodies(log.where(F.col("status") == 200))
     features = F.from_json("body", _FEATURES_SCHEMA)["features"]
     exploded = pages.select("fetch_id", "scan_id", "fetched_at", "dataset_id", "collection_id",
                             F.posexplode(features).alias("pos", "feature"))

@@ -95,7 +95,7 @@ def test_long_scan_cycle_gap_and_repeats(spark):
     rows += [(200, 3, "p", "d", "c", "POST", "s3", None, 200, None, t0, _fc(1, "w1")),
              (201, 3, "p", "d", "c", "GET", "w1", None, 503, None, t0 + dt.timedelta(seconds=1), None)]
     log = _log(spark, rows)
-    info = pages.page_info(pages.distinct_fetches(log))
+    info = pages.distinct_fetches(pages.page_info(log))
     walk = {(r.scan_id, r.page_seq): (r.fetch_id, r.stop) for r in pages.follow_cursors(info).collect()}
     assert len([k for k in walk if k[0] == 1]) == 40
     assert walk[(1, 40)] == (39, "end") and walk[(1, 17)] == (16, None)
@@ -116,3 +116,34 @@ def test_load_collection_keeps_only_accepted_scans(spark, tables_dir_small):
     counts = {r.scan_id: r["count"] for r in loaded.groupBy("scan_id").count().collect()}
     features = {r.scan_id: r.features for r in fetch_log.scan_audit(spark, tables_dir_small).collect()}
     assert all(counts[s] == features[s] for s in scans)
+
+
+def exchanged(df):
+    """Columns of every shuffle in the plan."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line], plan
+
+
+def test_page_bodies_are_not_shuffled(spark, tables_dir):
+    log = tables.feature_pages(spark, tables_dir)
+    shuffles, plan = exchanged(pages.explode_features(log))
+    assert not shuffles and "BroadcastExchange" in plan
+
+
+def test_features_of_repeated_pages_come_once(spark, tables_dir):
+    log = tables.feature_pages(spark, tables_dir)
+    want = pages.explode_features(log).count()
+    bodies = {r.fetch_id: r.body for r in log.where("status = 200").select("fetch_id", "body").collect()}
+    readable = [json.loads(b) for b in bodies.values() if b and _is_json(b)]
+    assert want == sum(len(p["features"]) for p in readable if isinstance(p, dict) and isinstance(p.get("features"), list))
+    stored = spark.createDataFrame(log.collect() * 2, log.schema)  # not read from files
+    assert pages.explode_features(stored).count() == want
+    assert pages.distinct_bodies(log, most=0).count() == log.select("fetch_id").distinct().count()
+
+
+def _is_json(text):
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
