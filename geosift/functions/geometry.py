@@ -516,6 +516,11 @@ def bbox_overlaps(bbox: Column, xmin: float, ymin: float, xmax: float, ymax: flo
 
 
 def with_parsed_geometry(df, text_col: str, fmt: str = "wkt", name: str = "geometry"):
-    """Add a geometry column parsed from WKT (``fmt="wkt"``) or GeoJSON text."""
-    parse = parse_wkt if fmt == "wkt" else parse_geojson
-    return df.withColumn(name, parse(text_col))
+    """Add a geometry column parsed from WKT (``fmt="wkt"``) or GeoJSON text.
+
+    A geometry from WKT comes from an array of one element, exploded: Spark moves no filter or projection through
+    that, so each text is parsed once however often later steps use it.  The short GeoJSON points gain nothing from it.
+    """
+    if fmt != "wkt":
+        return df.withColumn(name, parse_geojson(text_col))
+    return df.select(*[c for c in df.columns if c != name], F.explode(F.array(parse_wkt(text_col))).alias(name))

@@ -80,13 +80,13 @@ def latest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten current areas with the smallest area_id (a top-k, so each task keeps ten)."""
-    cur = history.latest_areas_of(_areas(spark, tables_dir))
+    cur = history.latest_areas_of(_areas(spark, tables_dir).select("area_id", "updated_at", "name"))
     return cur.select("area_id", "name").orderBy("area_id").limit(10)
 
 
 def bbox_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current areas whose stored bbox_xmax > 10.0625 and bbox_ymin < 30.0625 (stored values, as given)."""
-    cur = history.latest_areas_of(_areas(spark, tables_dir))
+    cur = history.latest_areas_of(_areas(spark, tables_dir).select("area_id", "updated_at", "bbox_xmax", "bbox_ymin"))
     return (cur.where((F.col("bbox_xmax") > 10.0625) & (F.col("bbox_ymin") < 30.0625))
                .select("area_id", "bbox_xmax", "bbox_ymin"))
 

@@ -1,10 +1,14 @@
 """Spatial queries on the real tables against a brute-force JTS evaluation."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from geosift.operators import history
-from geosift.plans import spatial_filters, spatial_joins
+from geosift.functions import geometry as G
+from geosift.functions import pip
+from geosift.operators import history, layers
+from geosift.plans import geometry_jobs, spatial_filters, spatial_joins
 from geosift.sources import tables
 from tests.jts_oracle import Jts
 
@@ -226,3 +230,61 @@ def test_route_crossings_and_area_counts_match_jts(spark, tables_dir):
             want_h[a] = "ok" if geoms[parent].covers(g) else "outside"
     got_h = {r.area_id: r.status for r in spatial_joins.hierarchy_containment_check(spark, tables_dir).collect()}
     assert got_h == want_h
+
+
+@pytest.mark.parametrize("job", [spatial_filters.flagship_window_query, spatial_filters.point_name_lookup,
+                                 spatial_filters.spatial_intersects, geometry_jobs.area_filter])
+def test_each_geometry_text_is_parsed_once(spark, tables_dir, job):
+    plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Generate explode(array(" in line for line in plan) == 1
+    assert not [line for line in plan if "geom_wkt" in line and ("Filter" in line or "size(" in line) and "Generate" not in line]
+
+
+def test_merges_read_only_the_columns_they_need(spark, tables_dir):
+    for job, columns in ((geometry_jobs.bbox_filter, {"area_id", "updated_at", "bbox_xmax", "bbox_ymin"}),
+                         (geometry_jobs.feature_limit, {"area_id", "updated_at", "name"})):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        read = re.search(r"ReadSchema: struct<(.*?)>", plan)[1]
+        assert {c.split(":")[0] for c in read.split(",")} == columns
+
+
+def test_area_counts_match_jts(spark, tables_dir_small):
+    jts = Jts(spark)
+    usable = [g for r in _current_areas(spark, tables_dir_small) if (g := _usable(jts, r["geom_wkt"])) is not None]
+    assert geometry_jobs.area_filter(spark, tables_dir_small).first()[0] == sum(g.getArea() > 0.0002 for g in usable)
+
+
+def test_feature_count_matches_jts(spark, tables_dir):
+    jts = Jts(spark)
+    window = jts.read(_shape(spark, tables_dir, "block window"))
+    rows = [_points_wkt(r[0]) for r in tables.places(spark, tables_dir).select("geom_json").collect()]
+    points = [jts.read(w) for w in rows if w is not None]
+    assert tuple(spatial_joins.feature_count(spark, tables_dir).first()) == (
+        len(rows), len(points), sum(p.intersects(window) for p in points))
+
+
+def test_geometry_area_matches_jts(spark, tables_dir):
+    jts = Jts(spark)
+    texts = {(r[0], r[1]): r[2] for r in tables.admin_areas(spark, tables_dir).select("area_id", "updated_at", "geom_wkt").collect()}
+    for r in geometry_jobs.geometry_area(spark, tables_dir).collect():
+        g = _usable(jts, texts[r[0], r[1]])
+        assert g is None or r["area"] == pytest.approx(g.getArea(), abs=1e-12)
+
+
+def test_other_shapes_intersect_as_in_jts(spark):
+    """Shapes of every type, made up so that they meet inside, on edges, at corners and not at all."""
+    texts = ["POINT(1 1)", "POINT(2 2)", "MULTIPOINT((0 0), (5 5))", "LINESTRING(0 0, 4 4)", "LINESTRING(0 2, 2 2)", "LINESTRING(6 0, 6 6)",
+             "POLYGON((1 1, 3 1, 3 3, 1 3, 1 1))", "POLYGON((0 0, 6 0, 6 6, 0 6, 0 0), (1 1, 5 1, 5 5, 1 5, 1 1))",
+             "MULTIPOLYGON(((7 7, 8 7, 8 8, 7 7)), ((2 0, 3 0, 3 1, 2 0)))", "GEOMETRYCOLLECTION(POINT(5 5), LINESTRING(7 7, 9 7))",
+             "POINT EMPTY"]
+    jts, pairs = Jts(spark), [(a, b) for a in texts for b in texts]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    stored = layers.materialize(rows.select("a", "b", G.parse_wkt("a").alias("ga"), G.parse_wkt("b").alias("gb")))
+    got = {(r[0], r[1]): r[2] for r in stored.select("a", "b", pip.intersects(F.col("ga"), F.col("gb"))).collect()}
+    assert got == {(a, b): _meets(jts, a, b) for a, b in pairs}
+
+
+def _meets(jts, a, b):
+    """JTS relates collections member by member only."""
+    parts = [[g.getGeometryN(i) for i in range(g.getNumGeometries())] for g in (jts.read(a), jts.read(b))]
+    return any(p.intersects(q) for p in parts[0] for q in parts[1])
