@@ -63,7 +63,8 @@ class Merges:
             self.shorter[token] = next((by_text[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in by_text), -1)
             self.starts.add_word(text[::-1], token)
         self.starts.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        #: Whether a token may follow another, by the number left * count + right.
+        self.count, self.pairs = count, {}
 
     def fit(self, left: int, right: int) -> bool:
         """Whether both tokens stay as they are when they stand side by side; adds the answer to the table of pairs.
@@ -84,14 +85,14 @@ class Merges:
                 y, y_until = self.left[y], y_since
             else:
                 x, x_until = self.right[x], x_since
-        if len(self.pairs) >= 1 << 19:
+        if len(self.pairs) >= 1 << 18:
             self.pairs.clear()
-        self.pairs[left, right] = fits
+        self.pairs[left * self.count + right] = fits
         return fits
 
     def encode(self, word: str) -> list[int]:
         """The token ids of one word."""
-        text, size, shorter, pairs = word + END, self.size, self.shorter, self.pairs
+        text, size, shorter, pairs, count = word + END, self.size, self.shorter, self.pairs, self.count
         last = len(text) - 1
         longest = [-1] * (last + 2)
         for end, token in self.starts.iter(text[::-1]):
@@ -111,7 +112,7 @@ class Merges:
                 continue
             end = at + size[token]
             if end not in closed:
-                fits = before < 0 or pairs.get((before, token))
+                fits = before < 0 or pairs.get(before * count + token)
                 if fits or fits is None and self.fit(before, token):
                     found.append(token)
                     before, at, token = token, end, longest[end]
