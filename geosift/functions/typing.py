@@ -14,6 +14,10 @@ in an integer column, arrays, objects, nulls).  A value is held as a
   to microseconds.
 
 Every other kind gives null.  All rules are Catalyst expressions.
+
+Spark's JSON functions rewrite numbers (12.50 becomes 12.5).  Where the text as
+written matters, ``mark_numbers`` turns numbers into marked strings before a text
+is parsed, and ``unmark_numbers`` puts them back.
 """
 
 from __future__ import annotations
@@ -25,6 +29,12 @@ from pyspark.sql import functions as F
 TABLE_TYPES = {"integer": "int", "number": "double", "boolean": "boolean", "string": "string"}
 DATETIME_FORMAT = "date-time"
 
+#: A private-use character; a string that starts with it holds the text of a number.
+MARK = "\ue000"
+# What comes before the next number, whole strings included, and the number.
+_NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])')
+
 INT_MIN = -(2 ** 31)
 INT_MAX = 2 ** 31 - 1
 
@@ -39,6 +49,16 @@ def table_type(declared_type: str | None, declared_format: str | None) -> str |
     return TABLE_TYPES.get(declared_type or "")
 
 
+def mark_numbers(json: Column) -> Column:
+    """JSON text with every number as a marked string, which parsing and writing leave as it is."""
+    return F.regexp_replace(json, _NEXT_NUMBER, f'$1"{MARK}$2"')
+
+
+def unmark_numbers(json: Column) -> Column:
+    """JSON text with marked strings as the numbers that they were."""
+    return F.regexp_replace(json, f'"{MARK}(-?[0-9][0-9.eE+-]*+)"', "$1")
+
+
 def kind(value: Column) -> Column:
     """JSON kind of a variant value: number, string, boolean, null, array, object; SQL null when absent."""
     schema = F.schema_of_variant(value)
@@ -72,8 +92,10 @@ def as_double(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
+    """Text of a string or number; of a number as it was written if ``mark_numbers`` came before parsing."""
     k = kind(value)
-    return (F.when(k == "string", F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    return (F.when(k == "string", F.regexp_replace(text, f"^{MARK}(?=-?[0-9][0-9.eE+-]*+\\z)", ""))
              .when(k == "number", F.to_json(value)))
 
 
@@ -108,6 +130,14 @@ def typed(value: Column, table_type_name: str) -> Column:
     return rule(value)
 
 
+def typed_property(properties_json: Column | str, name: str, table_type_name: str) -> Column:
+    """One property of a JSON object's text as a column of its declared type."""
+    text = F.col(properties_json) if isinstance(properties_json, str) else properties_json
+    if table_type_name == "string":
+        text = mark_numbers(text)
+    return typed(property_value(F.try_parse_json(text), name), table_type_name)
+
+
 def property_value(props: Column, name: str) -> Column:
     """The variant value of one key of a variant object; SQL null when the key is absent."""
     escaped = name.replace("'", "\\'")

@@ -170,22 +170,25 @@ def _declared_any(docs: DataFrame) -> DataFrame:
     return per.select("dataset_id", "collection_id", F.explode(F.map_keys("props")).alias("property"))
 
 
-def property_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def property_values(spark: SparkSession, tables_dir: str, as_written: bool = False) -> DataFrame:
     """One row per (feature, property key present): raw variant value and the declared table type.
 
+    With ``as_written`` a number is a string that ``typing.as_string`` reads as the text in the source.
+
     The declared list is metadata (one row per declared property), so its size
     is bounded by the documents, not by the log; it is joined on the key.
     """
     log, docs = _log(spark, tables_dir), _docs(spark, tables_dir)
     feats = pages.explode_features(log.where(F.col("status") == 200))
-    props = F.try_variant_get(pages.properties_variant("properties_json"), "$", "map<string,variant>")
+    text = TY.mark_numbers(F.col("properties_json")) if as_written else F.col("properties_json")
+    props = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
     kv = feats.select("fetch_id", "feature_seq", "dataset_id", "collection_id",
                       F.explode(props).alias("property", "value"))
     return kv.join(F.broadcast(_declared(docs)), ["dataset_id", "collection_id", "property"], "left")
 
 
 def _typed_values(spark, tables_dir, table_type: str) -> DataFrame:
-    return property_values(spark, tables_dir).where(F.col("table_type") == table_type)
+    return property_values(spark, tables_dir, table_type == "string").where(F.col("table_type") == table_type)
 
 
 def type_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +231,7 @@ def align_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = metadata.resolve_collection(docs, "poi-registry", "poi")
     scoped = log.where((F.col("dataset_id") == "poi-registry") & (F.col("collection_id") == "poi"))
     feats = pages.explode_features(scoped)
-    props = pages.properties_variant("properties_json")
-    cols = [TY.typed(TY.property_value(props, name), t).alias(name) for name, t in schema.columns]
+    cols = [TY.typed_property("properties_json", name, t).alias(name) for name, t in schema.columns]
     return feats.select("fetch_id", "feature_seq", *cols)
 
 

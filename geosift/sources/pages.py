@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosift import session as S
+from geosift.functions.typing import MARK, mark_numbers, unmark_numbers
 
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 
@@ -196,19 +197,15 @@ def explode_features(log: DataFrame) -> DataFrame:
     """One row per feature of each readable status-200 page (repeats of a fetch once).
 
     Columns: fetch_id, scan_id, fetched_at, dataset_id, collection_id, feature_seq
-    (1-based), feature_id, geometry_json, properties_json.
+    (1-based), feature_id, geometry_json, properties_json.  Numbers stay as the body has them.
     """
     pages = distinct_bodies(log.where(F.col("status") == 200))
-    features = F.from_json("body", _FEATURES_SCHEMA)["features"]
+    features = F.from_json(mark_numbers(F.col("body")), _FEATURES_SCHEMA)["features"]
     exploded = pages.select("fetch_id", "scan_id", "fetched_at", "dataset_id", "collection_id",
                             F.posexplode(features).alias("pos", "feature"))
     f = F.from_json("feature", _FEATURE_SCHEMA)
     return exploded.select("fetch_id", "scan_id", "fetched_at", "dataset_id", "collection_id",
                            (F.col("pos") + 1).cast("int").alias("feature_seq"),
-                           f["id"].alias("feature_id"), f["geometry"].alias("geometry_json"),
-                           f["properties"].alias("properties_json"))
-
-
-def properties_variant(properties_json: Column | str) -> Column:
-    col = F.col(properties_json) if isinstance(properties_json, str) else properties_json
-    return F.try_parse_json(col)
+                           F.replace(f["id"], F.lit(MARK)).alias("feature_id"),
+                           unmark_numbers(f["geometry"]).alias("geometry_json"),
+                           unmark_numbers(f["properties"]).alias("properties_json"))

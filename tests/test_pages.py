@@ -147,3 +147,41 @@ def _is_json(text):
         return True
     except ValueError:
         return False
+
+
+def _plain_features(log):
+    """(fetch_id, place in the page, feature) of every readable page, read plainly; numbers are (text,) tuples."""
+    number = lambda text: (text,)
+    for r in {r.fetch_id: r for r in log.where("status = 200").collect()}.values():
+        try:
+            page = json.loads(r.body or "", parse_float=number, parse_int=number)
+        except ValueError:
+            continue
+        for i, feature in enumerate(page.get("features") or [], start=1):
+            yield r, i, feature
+
+
+def test_features_and_their_texts_match_plain_reading(spark, tables_dir):
+    log = tables.feature_pages(spark, tables_dir)
+    want = {(r.fetch_id, i): (f["id"], f.get("geometry"), f.get("properties")) for r, i, f in _plain_features(log)}
+    number = lambda text: (text,)
+    read = lambda text: None if text is None else json.loads(text, parse_float=number, parse_int=number)
+    got = pages.explode_features(log).collect()
+    assert got and len(got) == len(want)
+    assert {(r.fetch_id, r.feature_seq): (r.feature_id, read(r.geometry_json), read(r.properties_json)) for r in got} == want
+
+
+def test_string_values_match_plain_reading(spark, tables_dir):
+    log = tables.feature_pages(spark, tables_dir)
+    declared = {}
+    for d in tables.dataset_docs(spark, tables_dir).orderBy("fetched_at").collect():
+        for collection, fields in json.loads(d.doc)["fields"].items():
+            for name, f in fields.items():
+                declared[d.dataset_id, collection, name] = f["type"] == "string" and f.get("format") != "date-time"
+    want = {}
+    for r, i, f in _plain_features(log):
+        for name, value in (f.get("properties") or {}).items():
+            if declared.get((r.dataset_id, r.collection_id, name)):
+                want[r.fetch_id, i, name] = value if isinstance(value, str) else value[0] if isinstance(value, tuple) else None
+    got = fetch_log.type_string_values(spark, tables_dir).collect()
+    assert got and {(r.fetch_id, r.feature_seq, r.property): r.value for r in got} == want

@@ -30,6 +30,15 @@ def test_absent_key_is_null(spark):
     assert got == [None, None, None]
 
 
+@pytest.mark.parametrize("raw,want", [("12.50", "12.50"), ("17.0", "17.0"), ("1e3", "1e3"), ("-0.10E+2", "-0.10E+2"), ("-31", "-31"),
+                                      ('"12.50"', "12.50"), ('" 1.0, \\"2.0"', ' 1.0, "2.0'), ("[1.0]", None), ("true", None), ("1.", None)])
+def test_number_text_stays_as_written(spark, raw, want):
+    df = spark.createDataFrame([(f'{{"t": "4.0\\\\", "v" : {raw} , "w": 5.0}}',)], "p string")
+    assert df.select(TY.typed_property("p", "v", "string")).collect()[0][0] == want
+    marked = TY.mark_numbers(F.col("p"))
+    assert df.select(TY.unmark_numbers(marked) == F.col("p")).collect()[0][0]
+
+
 DATES = [
     ("2031-03-09T23:05:59Z", dt.datetime(2031, 3, 9, 23, 5, 59)),
     ("2031-03-09T23:05:59.98765432Z", dt.datetime(2031, 3, 9, 23, 5, 59, 987654)),
