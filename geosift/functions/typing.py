@@ -22,7 +22,7 @@ is parsed, and ``unmark_numbers`` puts them back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Declared (type, format) -> table type name.
@@ -130,12 +130,15 @@ def typed(value: Column, table_type_name: str) -> Column:
     return rule(value)
 
 
-def typed_property(properties_json: Column | str, name: str, table_type_name: str) -> Column:
-    """One property of a JSON object's text as a column of its declared type."""
-    text = F.col(properties_json) if isinstance(properties_json, str) else properties_json
-    if table_type_name == "string":
-        text = mark_numbers(text)
-    return typed(property_value(F.try_parse_json(text), name), table_type_name)
+def parsed_properties(rows: DataFrame, properties_json: str = "properties_json") -> DataFrame:
+    """``rows`` with the objects that ``typed_property`` reads, so that a text is parsed once for all its properties."""
+    return rows.withColumns({"_values": F.try_parse_json(properties_json),
+                             "_texts": F.try_parse_json(mark_numbers(F.col(properties_json)))})
+
+
+def typed_property(name: str, table_type_name: str) -> Column:
+    """One property as a column of its declared type, from rows of ``parsed_properties``."""
+    return typed(property_value(F.col("_texts" if table_type_name == "string" else "_values"), name), table_type_name)
 
 
 def property_value(props: Column, name: str) -> Column:

@@ -231,8 +231,8 @@ def align_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = metadata.resolve_collection(docs, "poi-registry", "poi")
     scoped = log.where((F.col("dataset_id") == "poi-registry") & (F.col("collection_id") == "poi"))
     feats = pages.explode_features(scoped)
-    cols = [TY.typed_property("properties_json", name, t).alias(name) for name, t in schema.columns]
-    return feats.select("fetch_id", "feature_seq", *cols)
+    cols = [TY.typed_property(name, t).alias(name) for name, t in schema.columns]
+    return TY.parsed_properties(feats).select("fetch_id", "feature_seq", *cols)
 
 
 def property_kind_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

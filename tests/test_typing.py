@@ -34,7 +34,7 @@ def test_absent_key_is_null(spark):
                                       ('"12.50"', "12.50"), ('" 1.0, \\"2.0"', ' 1.0, "2.0'), ("[1.0]", None), ("true", None), ("1.", None)])
 def test_number_text_stays_as_written(spark, raw, want):
     df = spark.createDataFrame([(f'{{"t": "4.0\\\\", "v" : {raw} , "w": 5.0}}',)], "p string")
-    assert df.select(TY.typed_property("p", "v", "string")).collect()[0][0] == want
+    assert TY.parsed_properties(df, "p").select(TY.typed_property("v", "string")).collect()[0][0] == want
     marked = TY.mark_numbers(F.col("p"))
     assert df.select(TY.unmark_numbers(marked) == F.col("p")).collect()[0][0]
 
