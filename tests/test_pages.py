@@ -1,6 +1,7 @@
 """Cursor walks, scan audits and feature loads against a plain sequential walk."""
 
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -185,3 +186,29 @@ def test_string_values_match_plain_reading(spark, tables_dir):
                 want[r.fetch_id, i, name] = value if isinstance(value, str) else value[0] if isinstance(value, tuple) else None
     got = fetch_log.type_string_values(spark, tables_dir).collect()
     assert got and {(r.fetch_id, r.feature_seq, r.property): r.value for r in got} == want
+
+
+def _plain_typed(value, kind):
+    """One property value typed by its declared kind; numbers are (text,) tuples."""
+    if kind == "verified":
+        return value if isinstance(value, bool) else None
+    number = float(value[0]) if isinstance(value, tuple) else None
+    if kind == "rating" or number is None:
+        return number
+    whole = math.floor(number + 0.5)
+    return whole if -2 ** 31 <= whole < 2 ** 31 else None
+
+
+def test_aligned_and_filtered_properties_match_plain_reading(spark, tables_dir):
+    want, scans = {}, {}
+    for r, i, f in _plain_features(tables.feature_pages(spark, tables_dir).where("collection_id = 'poi'")):
+        values = f.get("properties") or {}
+        want[r.fetch_id, i] = tuple(_plain_typed(values.get(k), k) for k in ("visits", "verified", "rating"))
+        scans.setdefault(r.scan_id, []).append((f["id"], *want[r.fetch_id, i][:2]))
+    got = fetch_log.align_properties(spark, tables_dir).collect()
+    assert got and {(r.fetch_id, r.feature_seq): (r.visits, r.verified, r.rating) for r in got} == want
+
+    complete = {r.scan_id for r in fetch_log.scan_audit(spark, tables_dir).where("outcome = 'complete'").collect()}
+    kept = sorted((s, *v) for s, found in scans.items() if s in complete for v in found if (v[1] or 0) >= 100 and v[2])
+    loaded = fetch_log.attribute_filtered_load(spark, tables_dir).collect()
+    assert kept and sorted((r.scan_id, r.feature_id, r.visits, r.verified) for r in loaded) == kept
