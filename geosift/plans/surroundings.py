@@ -61,7 +61,8 @@ def nearest_lines(points: DataFrame, segments: DataFrame, same: float = 1e-9) ->
 
     ``points`` has a row per position.  Of routes no more than ``same`` farther than the nearest, the one with the
     smallest id is given; both columns are null if there is no route.  Places look for routes within a reach that
-    grows fourfold until all have found one, so most of them are compared with few segments.
+    grows fourfold until all have found one, so most of them are compared with few segments.  The smallest
+    distance of a place is found first, and routes are told apart only at that distance, so candidates are never stored.
     """
     segments, waiting = S.checkpoint(segments), S.checkpoint(points)
     if segments.isEmpty():
@@ -73,16 +74,17 @@ def nearest_lines(points: DataFrame, segments: DataFrame, same: float = 1e-9) ->
     reach = SJ.choose_cell_size(segments.select(F.struct(box.alias("bbox")).alias("geometry")))
     found = []
     while not found or not waiting.isEmpty():
-        cells = S.checkpoint(_cells_within(segments, reach))
         at = waiting.select("place_id", "x", "y", SJ.cell_of(F.col("x"), reach).alias("cx"),
                             SJ.cell_of(F.col("y"), reach).alias("cy"))
-        near = S.checkpoint(SJ.cell_join(at, "place_id", cells, cells.count() * 64).groupBy("place_id", "route_id").agg(
-            F.sqrt(F.min(pip.segment_distance2(e, F.col("x"), F.col("y")))).alias("distance")))
-        least = near.groupBy("place_id").agg(F.min("distance").alias("least")).where(F.col("least") <= reach - same)
-        done = S.checkpoint(near.join(least, "place_id").where(F.col("distance") <= F.col("least") + same).groupBy(
-            "place_id").agg(F.min("route_id").alias("route_id"), F.min("least").alias("distance")))
-        found.append(done)
-        waiting = S.checkpoint(waiting.join(done, "place_id", "left_anti"))
+        cells = S.checkpoint(_cells_within(segments, reach))
+        size = cells.count() * 64
+        away = F.sqrt(pip.segment_distance2(e, F.col("x"), F.col("y")))
+        least = SJ.cell_join(at, "place_id", cells, size).select("place_id", away.alias("distance")).groupBy("place_id").agg(
+            F.min("distance").alias("least")).where(F.col("least") <= reach - same)
+        known = S.checkpoint(at.join(least, "place_id", "left"))
+        found.append(S.checkpoint(SJ.cell_join(known.where("least is not null"), "place_id", cells, size).where(
+            away <= F.col("least") + same).groupBy("place_id").agg(F.min("route_id").alias("route_id"), F.min("least").alias("distance"))))
+        waiting = known.where("least is null").select("place_id", "x", "y")
         reach *= 4
     return reduce(DataFrame.unionByName, found).withColumn(
         "distance", F.when(F.col("distance") < 1e-12, 0.0).otherwise(F.col("distance")))

@@ -122,6 +122,16 @@ def test_nearest_lines_far_away_tied_and_missing(spark):
     assert sorted(map(tuple, none)) == [(i, None, None) for i in (1, 2, 3, 4)]
 
 
+def test_nearest_lines_stores_no_candidates(spark, monkeypatch):
+    stored, write = [], surroundings.S.checkpoint
+    monkeypatch.setattr(surroundings.S, "checkpoint", lambda df: stored.append(write(df)) or stored[-1])
+    segments = spark.range(100).selectExpr("id as route_id", "struct(0D as x1, id / 1000 as y1, 1D as x2, id / 1000 as y2) as e")
+    points = spark.range(300).selectExpr("id as place_id", "id / 300 as x", "0.2D as y")
+    got = surroundings.nearest_lines(points, segments).collect()
+    assert {(r["place_id"], r["route_id"]) for r in got} == {(i, 99) for i in range(300)}
+    assert max(df.count() for df in stored) < 3000  # there are 30000 pairs
+
+
 def test_same_name_groups(spark):
     rng, d = random.Random(1), 1.0
     rows = [(i // 2, rng.choice("ab"), rng.randrange(160) / 8, rng.randrange(160) / 8) for i in range(400)]
