@@ -1,16 +1,16 @@
 """Byte-pair encoding of texts in linear time, and decoding.
 
 A vocabulary of merges assigns every word exactly one series of tokens.  Instead of
-replaying the merges, the encoder walks over the word once.  An Aho-Corasick
-automaton finds the longest token that starts at each character.  A token may follow
+replaying the merges, the encoder walks over the word once.  A trie finds the longest
+token that starts at each place the walk comes to.  A token may follow
 another if no merge would have crossed the border between them, which a table of
 token pairs remembers.  Where no token fits, the walk goes back one token and tries a
 shorter one; the start of a word has only one valid series of tokens, so a
 place that once led nowhere is never entered again.
 
 This is for vocabularies in lower case that drop white space, keep runs of letters whole and
-mark the last character of a word.  So words are encoded alone, and each worker remembers
-those it has seen.
+mark the last character of a word.  So words are encoded alone: of the texts that a task gets
+together each different word is encoded once, and each worker remembers those it has seen.
 """
 
 from __future__ import annotations
@@ -21,17 +21,19 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from string import ascii_letters
 from unicodedata import is_normalized
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
-from geosift.llm.common import table, utf8
+from geosift.llm.common import table
 from geosift.session import ship_package
 
 #: Stands for the end of a word inside the automaton; byte-level words never hold it.
@@ -56,13 +58,17 @@ class Merges:
             self.rank[token], self.left[token], self.right[token] = rank, ids[left], ids[right]
             self.merged[ids[left], ids[right]] = rank
         by_text = {t[:-len(suffix)] + END if t.endswith(suffix) and t != suffix else t: i for t, i in ids.items()}
-        #: Length of each token, its longest beginning that is a token too (-1: none), and an automaton of all, read backwards.
-        self.size, self.shorter, self.starts = [0] * (count + 1), [-1] * count, ahocorasick.Automaton()
+        #: Length of each token, and its longest beginning that is a token too (-1: none).
+        self.size, self.shorter = [0] * count, [-1] * count
+        #: A trie that leads from every beginning of a token to the longest token in it, and the length of the longest.
+        self.trie, self.most = ahocorasick.Automaton(ahocorasick.STORE_INTS), max(map(len, by_text))
         for text, token in by_text.items():
-            self.size[token] = len(text)
-            self.shorter[token] = next((by_text[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in by_text), -1)
-            self.starts.add_word(text[::-1], token)
-        self.starts.make_automaton()
+            within = -1
+            for n in range(1, len(text)):
+                within = by_text.get(text[:n], within)
+                self.trie.add_word(text[:n], within)
+            self.size[token], self.shorter[token] = len(text), within
+            self.trie.add_word(text, token)
         #: Whether a token may follow another, by the number left * count + right.
         self.count, self.pairs = count, {}
 
@@ -90,15 +96,16 @@ class Merges:
         self.pairs[left * self.count + right] = fits
         return fits
 
+    def longest(self, text: str, at: int) -> int:
+        """The longest token that starts at a place of a text (-1: none)."""
+        ahead = text[at:at + self.most]
+        return self.trie.get(ahead[:self.trie.longest_prefix(ahead)], -1)
+
     def encode(self, word: str) -> list[int]:
         """The token ids of one word."""
         text, size, shorter, pairs, count = word + END, self.size, self.shorter, self.pairs, self.count
         last = len(text) - 1
-        longest = [-1] * (last + 2)
-        for end, token in self.starts.iter(text[::-1]):
-            if size[token] > size[longest[last - end]]:
-                longest[last - end] = token
-        found, before, at, token = [], -1, 0, longest[0]
+        found, before, at, token = [], -1, 0, self.longest(text, 0)
         closed = {last}  # no token begins with the end of the word
         while at <= last:
             if token < 0:
@@ -115,7 +122,7 @@ class Merges:
                 fits = before < 0 or pairs.get(before * count + token)
                 if fits or fits is None and self.fit(before, token):
                     found.append(token)
-                    before, at, token = token, end, longest[end]
+                    before, at, token = token, end, self.longest(text, end) if end <= last else -1
                     continue
             token = shorter[token]
         return found
@@ -143,28 +150,61 @@ class Recent(dict):
 
 
 class Encoder:
-    """Token ids of texts, as little-endian 32-bit integers."""
+    """Token ids of texts.
 
-    def __init__(self, vocabulary: bytes):
+    Up to ``most`` different words are remembered, in Arrow arrays, which take a fraction of the memory of a dict.
+    """
+
+    def __init__(self, vocabulary: bytes, most: int = 1 << 19):
         rules, library = json.loads(vocabulary), Tokenizer.from_buffer(vocabulary)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = Recent(lambda code: self.splitter.pre_tokenize_str(chr(code))[0][0])
-        self.words = Recent(Merges(rules["model"]).encode)
-        self.runs = Recent(self.encode_run)
+        self.walk = Merges(rules["model"]).encode
+        self.words = Recent(self.walk, 1 << 16)
+        self.most, self.known, self.ids = most, pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.runs.__getitem__, text.split()))
-
-    def encode_run(self, run: bytes) -> bytes:
+        """The ids of one text, as little-endian 32-bit integers."""
+        return array("i", [i for run in text.split() for i in self.encode_run(run.decode())]).tobytes()
+
+    def encode_all(self, texts: pa.Array, rows: int = 2048) -> pa.ListArray:
+        """The ids of each text; null counts as empty.  ``rows`` texts at a time are held as words."""
+        if len(texts) > rows:
+            return pa.concat_arrays([self.encode_all(texts.slice(a, rows)) for a in range(0, len(texts), rows)])
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        runs = split.flatten().dictionary_encode()
+        # Plain words and the punctuation behind them are looked up apart, other runs whole.
+        word = pc.ascii_rtrim(runs.dictionary, MARKS)
+        plain = pc.ascii_is_alpha(word)
+        word = pc.if_else(plain, pc.ascii_lower(word), runs.dictionary)
+        marks = pc.if_else(plain, pc.ascii_ltrim(runs.dictionary, ascii_letters), "")
+        both = pa.concat_arrays([word, marks]).dictionary_encode()
+        place = self.places(both.dictionary)[both.indices.to_numpy()].reshape(2, -1).T[runs.indices.to_numpy()]
+        ids = self.ids.take(pa.array(place.ravel()))
+        return pa.ListArray.from_arrays(ids.offsets.take(pc.multiply(split.offsets, 2)), ids.flatten())
+
+    def places(self, words: pa.StringArray) -> np.ndarray:
+        """Where ``self.ids`` has the ids of each of these different words; adds those that are new."""
+        if len(self.known) > self.most:
+            self.known, self.ids = self.known[:0], self.ids[:0]
+        found = pc.index_in(words, self.known)
+        new = words.filter(found.is_null())
+        ids = pa.array([*map(self.encode_run, new.to_pylist())], pa.list_(pa.int32()))
+        place = found.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, ids])
+        return place
+
+    def encode_run(self, text: str) -> list[int]:
         """The ids of characters without white space between them."""
-        text = run.decode()
+        if text.isascii() and text.isalpha():
+            return self.walk(text.lower())
         letters = text.rstrip(MARKS)
         plain = letters.lower()
         if plain.isalpha() and "\u03a3" not in letters and is_normalized("NFC", letters):  # the library has one small sigma
-            words = [plain.translate(self.letters), text[len(letters):]]
-            return array("i", [i for word in words if word for i in self.words[word]]).tobytes()
+            return [i for word in (plain.translate(self.letters), text[len(letters):]) if word for i in self.words[word]]
         ids: list[int] = []
         for part in self.split.split(text) if self.special else [text]:
             if part in self.special:
@@ -172,7 +212,7 @@ class Encoder:
             elif part:
                 for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
                     ids += self.words[word]
-        return array("i", ids).tobytes()
+        return ids
 
 
 class Spellings:
@@ -220,9 +260,9 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text", ids_col:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        found = list(map(encoder_of(shared.value).encode, utf8(texts)))
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        found = encoder_of(shared.value).encode_all(texts)
+        pa.default_memory_pool().release_unused()  # the workers that decode run beside this one
+        return found
 
     return docs.withColumn(ids_col, ids_of(text_col))
 

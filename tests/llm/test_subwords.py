@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,6 +41,28 @@ def test_odd_texts_have_the_ids_of_the_library(vocabulary):
                        "I'll we've 'S 12345 ½ ①", "é ́a", "🙂👩‍👩‍👧", "ΑΣ ΑΣΑ", "</w>", "a</w> b", "İa ıB, Σ Ǆ e\u0301, \u212b. l'été d's... ²a", " " * 100_000 + "a"])
 
 
+def test_texts_together_have_the_ids_of_each(vocabulary):
+    texts = ["The cat.", None, "", " \n", "the CAT's <|endoftext|>. J\u030c j\u030c", "x<|endoftext|>, cat...  '", "\x1cthe \x85 É. é"] * 3
+    library = Tokenizer.from_buffer(vocabulary)
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for most, rows in ((1 << 20, 100), (3, 2)):
+        encoder = Encoder(vocabulary, most)
+        assert [encoder.encode_all(pa.array(texts), rows).to_pylist() for _ in range(2)] == [want, want]
+        assert encoder.encode_all(pa.array(texts).slice(4, 3), rows).to_pylist() == want[4:7]
+    assert encoder.encode_all(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_each_different_word_is_encoded_once(vocabulary):
+    encoder, asked = Encoder(vocabulary), []
+    walk = encoder.walk
+    encoder.walk = lambda word: asked.append(word) or walk(word)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters][:300_000]
+    for text in (" ".join(words), ". ".join(words).title()):
+        encoder.encode_all(pa.array([text]))
+    assert sorted(asked) == words
+
+
 def test_rows_keep_their_columns_and_round_trip(spark, vocabulary):
     rows = [(1, None, 7), (1, "The same", 7), (1, "The same", 7), (None, "", 7), (2, "word " * 50_000, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words int")
