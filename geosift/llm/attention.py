@@ -58,19 +58,21 @@ def new_model(vocabulary: Vocabulary, width: int = 16, window: int = 32, seed: i
             "near": np.zeros(window, np.float32), "out": np.zeros((width, vocabulary.classes), np.float32)}
 
 
-def attend(m: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Attention over windows of symbols (windows x places): raw weights, their sums, and hidden states.
+def attend(m: dict[str, np.ndarray], seen: np.ndarray, skip: int = 0) -> tuple[np.ndarray, ...]:
+    """Attention of the places from ``skip`` on over windows of symbols (windows x places).
 
-    No place sees later ones.  The weights of a place are its raw weights divided by their sum.
+    Gives queries, keys, values with a one behind each, raw weights, their sums, and hidden states.  No place sees
+    later ones.  The weights of a place are its raw weights divided by their sum.
     """
     n = seen.shape[1]
-    back = np.arange(n)[:, None] - np.arange(n)
-    weights = m["query"][seen] @ m["key"][seen].transpose(0, 2, 1)
+    back = np.arange(skip, n)[:, None] - np.arange(n)
+    query, key = m["query"].take(seen[:, skip:], 0), m["key"].take(seen, 0)
+    value = np.concatenate([m["value"], np.ones((len(m["value"]), 1), np.float32)], axis=1).take(seen, 0)
+    weights = query @ key.transpose(0, 2, 1)
     weights += np.where(back >= 0, m["near"][np.maximum(back, 0)], NEG)
     np.exp(weights, out=weights)
-    value = np.concatenate([m["value"], np.ones((len(m["value"]), 1), np.float32)], axis=1)
-    found = weights @ value[seen]
-    return weights, found[..., -1:], found[..., :-1] / found[..., -1:]
+    found = weights @ value
+    return query, key, value, weights, found[..., -1:], found[..., :-1] / found[..., -1:]
 
 
 def bounded(m: dict[str, np.ndarray], most: float = 40.0) -> dict[str, np.ndarray]:
@@ -82,36 +84,42 @@ def bounded(m: dict[str, np.ndarray], most: float = 40.0) -> dict[str, np.ndarra
 
 def log_chances(m: dict[str, np.ndarray], v: Vocabulary, seen: np.ndarray, following: np.ndarray, skip: int) -> np.ndarray:
     """Log-probability of each place's following symbol, from place ``skip`` of the windows on."""
-    hidden = attend(m, seen)[2][:, skip:].reshape(-1, m["out"].shape[0])
+    hidden = attend(m, seen, skip)[-1].reshape(-1, m["out"].shape[0])
     last, following = seen[:, skip:].ravel(), following[:, skip:].ravel()
     logits = hidden @ m["out"]
-    logits += v.outer[last]
+    logits += v.outer.take(last, 0)
     chosen = logits[np.arange(len(logits)), v.of[following]]
-    return (chosen - np.log(np.exp(logits, out=logits).sum(1)) + v.inner[last, following]).reshape(len(seen), -1)
+    return (chosen - np.log(np.exp(logits, out=logits) @ np.ones(v.classes, np.float32)) + v.inner[last, following]).reshape(len(seen), -1)
 
 
 def gradients(m: dict[str, np.ndarray], v: Vocabulary, seen: np.ndarray, following: np.ndarray,
-              real: np.ndarray) -> dict[str, np.ndarray]:
-    """Slopes of the mean negative log-probability over the places that are ``real``."""
-    weights, sums, hidden = attend(m, seen)
-    weights /= sums
-    logits = hidden @ m["out"] + v.outer[seen]
-    following = v.of[following]
-    slope = np.exp(logits - logits.max(2, keepdims=True))
-    slope /= slope.sum(2, keepdims=True)
-    np.put_along_axis(slope, following[..., None], np.take_along_axis(slope, following[..., None], 2) - 1, 2)
-    slope *= real[..., None] / max(1, real.sum())
-    to_hidden = slope @ m["out"].T
-    to_weights = to_hidden @ m["value"][seen].transpose(0, 2, 1)
-    to_scores = weights * (to_weights - (weights * to_weights).sum(2, keepdims=True))
-    width, flat = m["query"].shape[1], seen.ravel() * m["query"].shape[1]
-    flat = (flat[:, None] + np.arange(width)).ravel()
-    spread = lambda x: np.bincount(flat, x.ravel(), m["query"].size).reshape(-1, width)
-    summed = to_scores.sum(0)
-    return {"query": spread(to_scores @ m["key"][seen]), "key": spread(to_scores.transpose(0, 2, 1) @ m["query"][seen]),
-            "value": spread(weights.transpose(0, 2, 1) @ to_hidden),
-            "near": np.array([np.trace(summed, -i) for i in range(len(m["near"]))], np.float32),
-            "out": hidden.reshape(-1, width).T @ slope.reshape(-1, slope.shape[2])}
+              real: np.ndarray, skip: int = 0) -> dict[str, np.ndarray]:
+    """Slopes of the mean negative log-probability over the places that are ``real``, none of them before ``skip``.
+
+    Chances and weights stay unnormalised; their sums divide the narrow arrays that come of them.
+    """
+    query, key, value, weights, sums, hidden = attend(m, seen, skip)
+    (size, width), flat = m["query"].shape, hidden.reshape(-1, m["query"].shape[1])
+    chances = flat @ m["out"]
+    if max(chances.max(initial=0), -chances.min(initial=0)) > 60:  # exp would overflow
+        chances -= chances.max(1, keepdims=True)
+    chances += v.outer.take(seen[:, skip:].ravel(), 0)
+    np.exp(chances, out=chances)
+    total = chances @ np.ones(v.classes, np.float32)
+    chances[np.arange(len(total)), v.of.take(following[:, skip:].ravel())] -= total
+    share = (real[:, skip:].ravel() / (total * max(1, real.sum()))).astype(np.float32)[:, None]
+    to_found = np.empty((*hidden.shape[:2], width + 1), np.float32)
+    np.divide((chances @ m["out"].T * share).reshape(hidden.shape), sums, out=to_found[..., :-1])
+    np.negative(np.einsum("ijk,ijk->ij", to_found[..., :-1], hidden), out=to_found[..., -1])
+    to_scores = to_found @ value.transpose(0, 2, 1)
+    to_scores *= weights
+    places = np.arange(size * width).reshape(size, width).take(seen, 0)
+    spread = lambda at, x: np.bincount(at.ravel(), x.ravel(), size * width).reshape(size, width)
+    back = np.maximum(np.arange(skip, seen.shape[1])[:, None] - np.arange(seen.shape[1]), 0)  # later places weigh nothing
+    return {"query": spread(places[:, skip:], to_scores @ key), "key": spread(places, to_scores.transpose(0, 2, 1) @ query),
+            "value": spread(places, weights.transpose(0, 2, 1) @ to_found[..., :-1]),
+            "near": np.bincount(back.ravel(), to_scores.sum(0).ravel(), len(m["near"])),
+            "out": (flat * share).T @ chances}
 
 
 def windows(symbols: np.ndarray, start: int, window: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +136,12 @@ def windows(symbols: np.ndarray, start: int, window: int, overlap: int) -> tuple
     return line[at], line[at + 1]
 
 
+def shaped(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The arrays of a model, as views of all its weights in one row."""
+    ends = np.cumsum([w.size for w in like.values()])
+    return {k: part.reshape(w.shape) for (k, w), part in zip(like.items(), np.split(flat, ends[:-1]))}
+
+
 def train(m: dict[str, np.ndarray], v: Vocabulary, parts: Iterable[list[np.ndarray]], overlap: int = 8, batch: int = 64,
           rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
     """One pass of Adam over the windows of texts, given as subword ids that end with the end mark.
@@ -135,7 +149,8 @@ def train(m: dict[str, np.ndarray], v: Vocabulary, parts: Iterable[list[np.ndarr
     The texts come in ``parts``, of which one at a time is held; windows are shuffled within a part.
     """
     stride, rng, step = len(m["near"]) - overlap, np.random.default_rng(seed), 0
-    m, first, second = dict(m), {k: 0 * w for k, w in m.items()}, {k: 0 * w for k, w in m.items()}
+    flat = np.concatenate([w.ravel() for w in m.values()])
+    m, first, second, change = shaped(flat, m), np.zeros_like(flat), np.zeros_like(flat), np.empty_like(flat)
     for texts in parts:
         cut = [windows(v.symbol[t], v.symbol[t[-1]], len(m["near"]), overlap) for t in texts]
         seen, following = (np.concatenate(x) for x in zip(*cut))
@@ -144,10 +159,19 @@ def train(m: dict[str, np.ndarray], v: Vocabulary, parts: Iterable[list[np.ndarr
         order = rng.permutation(len(seen))
         for step, at in enumerate(range(0, len(order), batch), step + 1):
             chosen = order[at:at + batch]
-            for k, g in gradients(m, v, seen[chosen], following[chosen], real[chosen]).items():
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.99 * second[k] + 0.01 * g * g
-                m[k] = (m[k] - rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            found = gradients(m, v, seen[chosen], following[chosen], real[chosen], overlap)
+            slope = np.concatenate([found[k].ravel() for k in m], dtype=np.float32, casting="same_kind")
+            first *= 0.9
+            first += np.multiply(slope, 0.1, out=change)
+            second *= 0.99
+            slope *= slope
+            second += np.multiply(slope, 0.01, out=change)
+            even = (1 - 0.99**step) ** 0.5
+            np.sqrt(second, out=change)
+            change += 1e-8 * even
+            np.divide(first, change, out=change)
+            change *= rate * even / (1 - 0.9**step)
+            flat -= change
     return bounded(m)
 
 

@@ -56,6 +56,19 @@ def test_slopes_match_small_steps(small):
         assert (loss(up) - loss(down)) / 0.04 == pytest.approx(g[at], rel=0.05)
 
 
+@pytest.mark.parametrize("strength", [1, 1000])
+def test_slopes_leave_out_places_that_only_give_context(small, strength):
+    _, v, m = small
+    m = m | {"out": m["out"] * np.float32(strength)}
+    rng = np.random.default_rng(3)
+    seen, following, real = rng.integers(0, 8, (5, 32)), rng.integers(0, 8, (5, 32)), rng.random((5, 32)) < 0.8
+    real[:, :8] = False
+    whole, part = attention.gradients(m, v, seen, following, real), attention.gradients(m, v, seen, following, real, skip=8)
+    for name, g in whole.items():
+        assert np.isfinite(g).all() and np.abs(g).max() > 0
+        assert np.allclose(part[name], g, rtol=1e-3, atol=1e-4 * np.abs(g).max())
+
+
 def plain_word_scores(texts):
     """texts: id -> (text, training)"""
     words = {i: (t or "").encode().lower().split() + [None] for i, (t, _) in texts.items()}
