@@ -94,9 +94,9 @@ def summed(texts: DataFrame, count, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
     found = texts.where("training").select("subwords").mapInArrow(scan, "at long, n long").groupBy("at").agg(
-        F.sum("n").alias("n")).toPandas()
+        F.sum("n").alias("n")).toArrow()
     total = np.zeros(size)
-    total[found["at"].to_numpy(int)] = found["n"]
+    total[found["at"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
@@ -143,9 +143,10 @@ def fit(texts: DataFrame, ranks: bytes, rounds: int = 5) -> tuple[attention.Voca
                 flat = np.concatenate([w.ravel() for w in found.values()]).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["at", "weight"])
 
-        mean = texts.where("training").select("subwords").mapInArrow(learn, "at long, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toPandas()
+        mean = texts.where("training").select("subwords").mapInArrow(learn, "at long, weight double").groupBy("at").agg(F.avg("weight").alias("weight")).toArrow()
+        shared.destroy()
         if len(mean):
-            flat, at = mean.sort_values("at")["weight"].to_numpy(np.float32), 0
+            flat, at = mean.sort_by("at")["weight"].to_numpy().astype(np.float32), 0
             for name, w in model.items():
                 model[name], at = flat[at:at + w.size].reshape(w.shape), at + w.size
     return vocabulary, model
@@ -166,6 +167,18 @@ def model_scores(texts: DataFrame, vocabulary: attention.Vocabulary, model: dict
     return texts.select("row", "subwords").mapInArrow(scan, "row long, score double")
 
 
+def frequent_words(counts: DataFrame, kinds: int, most: int, longest: int = 64) -> pa.Table:
+    """About ``most`` of the most frequent words with their counts, of at most ``longest`` bytes each.
+
+    Words as frequent as the first one left out are left out too.  The cluster finds the least count, so that only
+    these words reach the caller, whatever the size of the corpus.
+    """
+    if kinds > most:
+        least = counts.agg(F.percentile_approx("n", 1 - most / kinds)).first()[0]
+        counts = counts.where(F.col("n") > least)
+    return counts.where(F.length("word") <= longest).select("word", "n").toArrow()
+
+
 def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     """(row, n_tokens, n_known, train_tokens, base_score) by smoothed word counts; ``counts`` has (word, n).
 
@@ -174,9 +187,9 @@ def word_scores(docs: DataFrame, counts: DataFrame, frequent: int = 1 << 18) ->
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, kinds = totals["n"] or 0, totals["v"]
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = frequent_words(counts, kinds, frequent)
     shared = docs.sparkSession.sparkContext.broadcast(
-        dict(zip(map(bytes, top["word"]), (np.log10(top["n"].to_numpy(float) + 0.5) - scale).tolist())))
+        dict(zip(top["word"].to_pylist(), (np.log10(top["n"].to_numpy() + 0.5) - scale).tolist())))
 
     def scan(batches):
         known = shared.value

@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosift.llm import attention
-from geosift.llm.lm_scoring import score_texts, scored_documents, word_scores
+from geosift.llm.lm_scoring import frequent_words, score_texts, scored_documents, summed, word_scores
 from geosift.llm.packing import read_ranks
 
 
@@ -97,6 +98,48 @@ def test_repeated_rows_do_not_count_rare_words_twice(spark):
     assert out[1] == out[2] and out[1][:2] == (4, 3)
 
 
+def peak_mb(job):
+    """What ``job`` gives, and the most memory that Python objects took here meanwhile."""
+    tracemalloc.start()
+    try:
+        return job(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_counts_are_collected_as_arrays(spark):
+    texts = spark.createDataFrame([(True, b"\1\0"), (True, b"\2\0"), (False, b"\3\0")], "training boolean, subwords binary")
+
+    def count(total, ids):
+        total += ids[0]
+
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # the default of a plain session
+    try:
+        total, peak = peak_mb(lambda: summed(texts, count, 200_000))
+    finally:
+        spark.conf.set(setting, before)
+    assert (total == 3).all() and len(total) == 200_000
+    assert peak < 20
+
+
+def test_long_words_stay_on_the_cluster(spark):
+    long = F.concat(F.col("id").cast("string"), F.lit("x" * 10_000))  # made up for the test
+    counts = spark.range(3000).select(long.cast("binary").alias("word"), F.lit(1).cast("long").alias("n"))
+    docs = spark.range(1).select(F.lit(7).cast("long").alias("row"), F.concat_ws(" ", long, F.lit("new")).alias("text"))
+    (found,), peak = peak_mb(lambda: word_scores(docs, counts).collect())
+    assert (found.n_tokens, found.n_known, found.train_tokens) == (3, 1, 3000)
+    assert found.base_score == pytest.approx(math.log10(1.5 / 4500.5) + 2 * math.log10(0.5 / 4500.5))
+    assert peak < 10
+
+
+def test_frequent_words_are_those_above_the_first_left_out(spark):
+    counts = spark.createDataFrame([(b"a", 5), (b"b", 4), (b"c", 2), (b"d", 2), (b"e", 1)], "word binary, n long")
+    found = lambda most: sorted(frequent_words(counts, 5, most)["word"].to_pylist())
+    assert [found(n) for n in (1, 2, 3, 5)] == [[b"a"], [b"a", b"b"], [b"a", b"b"], [b"a", b"b", b"c", b"d", b"e"]]
+
+
 def test_training_in_parts_lowers_the_loss(small):
     texts, v, m = small
     trained = attention.train(m, v, iter([texts[:3], texts[3:]] * 20))
